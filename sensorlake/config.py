@@ -68,3 +68,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the checkpoint root, reused across runs."""
     return _ensure(os.path.join(checkpoint_root(spark), "sensorlake", *parts))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value, so Python workers run them without
+    the package being installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -46,28 +46,40 @@ def label_pairs(status: DataFrame, key: str = "id", col: str = "status") -> Data
             .where(F.col("status").isNotNull()).distinct())
 
 
+def _label_code(col: str = "status"):
+    """0 for damaged, 1 for healthy, null otherwise: a fixed-width value, so label
+    aggregates stay hash aggregates instead of sorting."""
+    s = normalized_status(col)
+    return F.when(s == LABELS[0], F.lit(0)).when(s == LABELS[1], F.lit(1))
+
+
+def _label_text(code):
+    return F.when(code == 0, F.lit(LABELS[0])).when(code == 1, F.lit(LABELS[1]))
+
+
 def labels_one_per_id(status: DataFrame, key: str = "id", col: str = "status") -> DataFrame:
     """One label per turbine id; the plan fails when an id has both labels.
 
     The check is part of the plan (``raise_error``), so no separate job runs
     and the failure surfaces wherever the labels are used.
     """
-    s = normalized_status(col)
-    agg = (status.where(s.isNotNull())
+    code = _label_code(col)
+    agg = (status.where(code.isNotNull())
            .groupBy(F.col(key).alias("id"))
-           .agg(F.min(s).alias("lo"), F.max(s).alias("hi")))
+           .agg(F.min(code).alias("lo"), F.max(code).alias("hi")))
     msg = F.concat(F.lit("conflicting status labels for turbine id "), F.col("id").cast("string"))
     return agg.select("id", F.when(F.col("lo") != F.col("hi"), F.raise_error(msg))
-                      .otherwise(F.col("lo")).cast("string").alias("status"))
+                      .otherwise(_label_text(F.col("lo"))).cast("string").alias("status"))
 
 
 def status_report(status: DataFrame, key: str = "id", col: str = "status",
                   file_col: str = "source_file") -> DataFrame:
     """One row per id: its label, a display spelling, a conflict flag and its files."""
-    s = normalized_status(col)
+    code = _label_code(col)
     agg = status.groupBy(F.col(key).alias("id")).agg(
-        F.min(s).alias("lo"), F.max(s).alias("hi"),
+        F.min(code).alias("lo_c"), F.max(code).alias("hi_c"),
         F.count_distinct(F.col(file_col)).alias("files"))
+    agg = agg.select("id", _label_text(F.col("lo_c")).alias("lo"), _label_text(F.col("hi_c")).alias("hi"), "files")
     conflict = F.coalesce(F.col("lo") != F.col("hi"), F.lit(False))
     label = F.when(~conflict, F.col("lo"))
     return agg.select(
@@ -95,16 +107,18 @@ def attach_status(readings: DataFrame, labels: DataFrame, key: str = "ID") -> Da
 
 def gold_for_ml(gold: DataFrame, features: list[str] = AN_COLS) -> DataFrame:
     """Labelled gold rows with every feature present, one row per reading."""
-    return (gold.where(F.col("status").isNotNull() & all_not_null(features))
-            .dropDuplicates(["reading_id"]))
+    return dedup_readings(gold.where(F.col("status").isNotNull() & all_not_null(features)))
 
 
 def dedup_readings(readings: DataFrame, key: str = "reading_id") -> DataFrame:
     """One row per reading id; re-delivered repeats are identical and collapse.
 
-    An aggregate keyed by the id, partially combined before the shuffle.
+    Rows sharing a reading id are exact copies, so a distinct over the whole
+    row is the same as one row per id; it runs as a hash aggregate combined
+    map-side before the shuffle, where keeping "the first row per id" would
+    sort every row.  ``key`` names the id the copies share.
     """
-    return readings.dropDuplicates([key])
+    return readings.distinct()
 
 
 def report_columns(gold: DataFrame) -> DataFrame:
