@@ -217,3 +217,13 @@ def ml_sampled_search(spark: SparkSession, tables_dir: str) -> DataFrame:
             for k in range(len(configs))]
     return spark.createDataFrame(rows, "trial int, max_depth int, max_iter int, cv_f1 double, best boolean, "
                                        "test_f1 double")
+
+
+def fleet_forecast_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet figures per predicted label of the chosen model over the training table."""
+    from sensorlake.operators import kpis
+
+    model = score.load(chosen_model_path(spark, tables_dir))
+    scored = score.score(model, gold_for_ml(spark, tables_dir)).select(
+        "reading_id", "ID", "SPEED", *AN_COLS, "status_forecast")
+    return kpis.fleet_kpis(scored, "status_forecast")

@@ -1,0 +1,63 @@
+"""Each job with reference SQL returns exactly what the SQL states (DuckDB over the same tables)."""
+
+import os
+
+import duckdb
+import pytest
+
+from sensorlake.plans import corrections, landing, ml, quality, readings, reference_sql
+from tests.compare import same_rows
+
+JOBS = {
+    "gold_batch_build": readings.gold_batch_build,
+    "gold_for_ml_build": readings.gold_for_ml_build,
+    "gold_report_select": readings.gold_report_select,
+    "gold_cutoff_delete": corrections.gold_cutoff_delete,
+    "reading_dedup": readings.reading_dedup,
+    "status_normalize": readings.status_normalize,
+    "fleet_status_kpis": readings.fleet_status_kpis,
+    "turbine_daily_profile": readings.turbine_daily_profile,
+    "null_profile": readings.null_profile,
+    "sensor_summary": readings.sensor_summary,
+    "power_clean_hourly": readings.power_clean_hourly,
+    "forecast_upsert": readings.forecast_upsert,
+    "power_efficiency": readings.power_efficiency,
+    "maintenance_impact": readings.maintenance_impact,
+    "fleet_kpi_tiles": readings.fleet_kpi_tiles,
+    "update_where": corrections.update_where,
+    "merge_corrections": corrections.merge_corrections,
+    "snapshot_as_of": corrections.snapshot_as_of,
+    "change_feed": corrections.change_feed,
+    "expectations_metrics": quality.expectations_metrics,
+    "expectations_alerts": quality.expectations_alerts,
+    "train_test_split": ml.train_test_split,
+    "training_row_cap": ml.training_row_cap,
+    "ml_group_kfold": ml.ml_group_kfold,
+    "ml_index_label": ml.ml_index_label,
+    "ml_class_metrics": ml.ml_class_metrics,
+    "ml_weighted_f1": ml.ml_weighted_f1,
+    "ml_best_run": ml.ml_best_run,
+    "landing_line_dedup": landing.landing_line_dedup,
+    "feature_correlation": readings.feature_correlation,
+}
+
+TABLES = ["sensor_readings", "sensor_landing", "turbine_status", "power_output", "power_forecast",
+          "sensor_corrections", "model_runs"]
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE_SQL))
+def test_job_matches_reference_sql(spark, sf001, name):
+    con = duck(sf001)
+    ok, why = same_rows(JOBS[name](spark, sf001), con.sql(reference_sql.ORACLE_SQL[name]))
+    assert ok, why
+
+
+def test_every_reference_has_a_job():
+    assert set(reference_sql.ORACLE_SQL) == set(JOBS)
