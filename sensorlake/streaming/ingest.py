@@ -28,6 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.sources import files, landing, schema_store
 
 SOURCE_FILE = "_source_file"
+#: An inferred key becomes a column when at least this share of the sampled object lines carry it;
+#: rarer keys (stray or misspelled ones) stay in the rescue column.
+INFER_MIN_SHARE = 0.1
 #: A new key becomes a column when at least this share of a batch's object lines carry it ...
 EVOLVE_MIN_SHARE = 0.5
 #: ... and at least this many lines do.
@@ -54,9 +57,12 @@ def ensure_schema(spark: SparkSession, landing_dir: str, schema_location: str, s
     """The saved schema, inferring and saving it from a file sample on first use."""
     saved = schema_store.load(spark, schema_location)
     if saved is None:
-        sample = earliest_files(spark, landing_dir, sample_files, glob)
-        inferred = landing.infer_fields(read_lines(spark, sample), hints or {"TIMESTAMP": "timestamp_ntz"})
-        saved = schema_store.save(inferred, schema_location)
+        sample = read_lines(spark, earliest_files(spark, landing_dir, sample_files, glob)).cache()
+        objects = sample.where(landing.json_object(F.col("line")).isNotNull()).count()
+        inferred = landing.infer_fields(sample, hints or {"TIMESTAMP": "timestamp_ntz"})
+        columns = inferred.where(F.col("lines") >= F.lit(INFER_MIN_SHARE * objects))
+        saved = schema_store.save(columns, schema_location)
+        sample.unpersist()
     return schema_store.fields_of(saved)
 
 
