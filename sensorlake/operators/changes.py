@@ -25,16 +25,29 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     return df.withColumns(new)
 
 
+#: Change operations and the small codes they are aggregated as.
+OPS = ["insert", "update", "delete"]
+
+
 def latest_changes(changes: DataFrame, key: str, order: str, op: str, value_cols: list[str]) -> DataFrame:
-    """The change with the highest ``order`` per key: (key, __op, value columns...).
+    """The change with the highest ``order`` per key: (key, __op, __order, value columns...).
 
-    ``op`` is normalised by trimming and lower-casing.
+    ``op`` is normalised by trimming and lower-casing.  Each column is a
+    ``max_by`` over the order (the operation as a small integer code), so
+    the aggregate keeps fixed-width buffers, runs as a hash aggregate and
+    combines map-side, with no sort.
     """
-    image = F.struct(F.col(order).alias("__order"), F.lower(F.trim(F.col(op))).alias("__op"),
-                     *[F.col(c) for c in value_cols])
-    win = changes.groupBy(key).agg(F.max(image).alias("__w"))
-    return win.select(key, F.col("__w.__op").alias("__op"), F.col("__w.__order").alias("__order"),
-                      *[F.col(f"__w.{c}").alias(c) for c in value_cols])
+    norm = F.lower(F.trim(F.col(op)))
+    code = F.lit(None).cast("int")
+    for i, name in reversed(list(enumerate(OPS))):
+        code = F.when(norm == name, F.lit(i)).otherwise(code)
+    coded = changes.select(key, order, code.alias("__code"), *value_cols)
+    agg = coded.groupBy(key).agg(F.max(order).alias("__order"), F.max_by("__code", order).alias("__code"),
+                                 *[F.max_by(c, order).alias(c) for c in value_cols])
+    op_name = F.lit(None).cast("string")
+    for i, name in enumerate(OPS):
+        op_name = F.when(F.col("__code") == i, F.lit(name)).otherwise(op_name)
+    return agg.select(key, op_name.alias("__op"), "__order", *value_cols)
 
 
 def merge_upsert(target: DataFrame, changes: DataFrame, key: str, value_cols: list[str],

@@ -121,6 +121,16 @@ def dedup_readings(readings: DataFrame, key: str = "reading_id") -> DataFrame:
     return readings.distinct()
 
 
+def dedup_readings_keyed(readings: DataFrame, key: str = "reading_id") -> DataFrame:
+    """One row per reading id, partitioned and sorted by the id.
+
+    For frames that next meet another table on the id (merges, change rows):
+    the shuffle and sort done here are the ones the join needs, so the join
+    adds neither.
+    """
+    return readings.dropDuplicates([key])
+
+
 def report_columns(gold: DataFrame) -> DataFrame:
     """The gold report: time, first vibration channel, speed and label."""
     return gold.select("TIMESTAMP", "AN3", "SPEED", "status")

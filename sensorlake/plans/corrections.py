@@ -31,7 +31,7 @@ def _ts(text: str):
 
 def merge_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings as a keyed table: one row per reading id, image columns only."""
-    return refine.dedup_readings(readings(spark, tables_dir)).select(*READING_IMAGE_COLS)
+    return refine.dedup_readings_keyed(readings(spark, tables_dir).select(*READING_IMAGE_COLS))
 
 
 def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
