@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake import config
 from sensorlake.functions.columns import AN_COLS, SENSOR_COLS
 
+config.ship_by_value(__name__)
+
 
 def _long(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """(keep..., sensor, v) rows for the non-null values of ``cols``."""
@@ -23,24 +26,73 @@ def _long(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> Data
             .where(F.col("v").isNotNull()))
 
 
+def _running_counts(batches):
+    """Per range partition: cumulative count before each (sensor, v), within the partition."""
+    import pandas as pd
+
+    frames = list(batches)
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values(["sensor", "v"], kind="stable")
+    pdf["before"] = pdf.groupby("sensor")["c"].cumsum() - pdf["c"]
+    yield pdf[["pid", "sensor", "v", "c", "before"]]
+
+
+def exact_quantiles(long: DataFrame, probs: list[float], partitions: int | None = None) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``v`` per ``sensor`` from (sensor, v) rows.
+
+    Distributed rank selection: values are counted per (sensor, value),
+    range-partitioned and sorted across tasks, numbered with per-partition
+    running counts plus the counts of earlier partitions, and only the rows
+    holding the ranks needed for each quantile are kept.  No task holds all
+    values of a sensor, however many rows or distinct values it has.
+    """
+    spark = long.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.groupBy("sensor", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranged = (counts.repartitionByRange(partitions, "sensor", "v")
+              .select(F.spark_partition_id().alias("pid"), "sensor", "v", "c"))
+    local = ranged.mapInPandas(_running_counts, "pid int, sensor string, v double, c long, before long")
+    totals = local.groupBy("pid", "sensor").agg(F.sum("c").alias("t"))
+    w = Window.partitionBy("sensor").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", "sensor", F.coalesce(F.sum("t").over(w), F.lit(0)).alias("offset"),
+                            F.sum("t").over(Window.partitionBy("sensor")).alias("n"))
+    numbered = local.join(F.broadcast(offsets), ["pid", "sensor"]) \
+        .select("sensor", "v", "c", "n", (F.col("before") + F.col("offset")).alias("start"))
+    wanted = []
+    for i, q in enumerate(probs):
+        pos = F.lit(q) * (F.col("n") - 1)
+        wanted += [F.struct(F.lit(i).alias("qi"), F.floor(pos).alias("rank"), pos.alias("pos"), F.lit(0).alias("hi")),
+                   F.struct(F.lit(i).alias("qi"), F.ceil(pos).alias("rank"), pos.alias("pos"), F.lit(1).alias("hi"))]
+    ranks = offsets.select("sensor", "n").distinct().select("sensor", F.inline(F.array(*wanted)))
+    hit = numbered.join(F.broadcast(ranks), "sensor") \
+        .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("c")))
+    ends = hit.groupBy("sensor", "qi").agg(
+        F.max(F.when(F.col("hi") == 0, F.col("v"))).alias("lo_v"), F.max(F.when(F.col("hi") == 1, F.col("v"))).alias("hi_v"),
+        F.first("pos").alias("pos"))
+    value = F.col("lo_v") + (F.col("pos") - F.floor("pos")) * (F.col("hi_v") - F.col("lo_v"))
+    return ends.groupBy("sensor").agg(*[F.max(F.when(F.col("qi") == i, value)).alias(f"q{i}")
+                                        for i in range(len(probs))])
+
+
 def summarize(df: DataFrame, cols: list[str] = SENSOR_COLS) -> DataFrame:
     """Count, mean, sample stddev, min, exact interpolated quartiles and max per column.
 
-    Quartiles are Spark's exact ``percentile`` (linear interpolation between
-    the closest ranks); its state is a value -> count map, so memory follows
-    the number of distinct values per column, not the number of rows.
+    Moments come from one aggregate; quartiles from :func:`exact_quantiles`,
+    whose work is spread over range partitions of the values.
     """
     long = _long(df, cols)
     agg = long.groupBy("sensor").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"))
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quart = exact_quantiles(long, [0.25, 0.5, 0.75])
     names = F.array(*[F.lit(c) for c in cols])
     every = df.sparkSession.range(1).select(F.explode(names).alias("sensor"))
-    out = every.join(agg, "sensor", "left")
+    out = every.join(agg, "sensor", "left").join(quart, "sensor", "left")
     return out.select(
         "sensor", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
+        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max")
 
 
 def approx_quartiles(df: DataFrame, by: str, cols: list[str] = AN_COLS,

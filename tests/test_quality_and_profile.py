@@ -63,3 +63,16 @@ def test_labels_normalised_and_conflicts_fail(spark):
     bad = spark.createDataFrame([(7, "damaged"), (7, "Healthy")], "id bigint, status string")
     with pytest.raises(Exception):
         refine.attach_status(readings, refine.labels_one_per_id(bad)).collect()
+
+
+def test_exact_quantiles_across_range_partitions(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    data = {"a": rng.integers(0, 50, 3000).astype(float), "b": rng.normal(size=1500), "c": np.array([4.0])}
+    rows = [(k, float(v)) for k, vals in data.items() for v in vals]
+    long = spark.createDataFrame(rows, "sensor string, v double")
+    got = {r["sensor"]: (r["q0"], r["q1"], r["q2"])
+           for r in profile.exact_quantiles(long, [0.25, 0.5, 0.75], partitions=5).collect()}
+    for k, vals in data.items():
+        assert got[k] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
