@@ -211,7 +211,7 @@ def ml_sampled_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     configs = train.sample_configs(8)
     scores, best = train.sampled_search(prep, configs)
     d, i = configs[best]
-    model = train.gbt(d, i).fit(prep.train)
+    model = train.gbt(d, i, train.SEARCH_MIN_INSTANCES).fit(prep.train)
     test_f1 = train.evaluate(model, prep.test)["f1"]
     rows = [(k + 1, configs[k][0], configs[k][1], scores[k], k == best, test_f1 if k == best else None)
             for k in range(len(configs))]
