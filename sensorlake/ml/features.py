@@ -72,12 +72,12 @@ def one_hot(index: DataFrame, label: str = "status") -> DataFrame:
 
 def scaled_features(df: DataFrame, cols: list[str] = AN_COLS, key: str = "reading_id",
                     prefix: str = "f_") -> DataFrame:
-    """Each feature times 1 / (sample stddev over all rows), uncentred; stddev 0 gives 0.
+    """Each feature divided by its sample stddev over all rows, uncentred; stddev 0 gives 0.
 
-    Same arithmetic as MLlib's ``StandardScaler(withMean=False, withStd=True)``.
+    The scaling of MLlib's ``StandardScaler(withMean=False, withStd=True)``.
     The standard deviations are scalar subqueries merged into one aggregate.
     """
     stats = df.agg(*[F.stddev_samp(c).alias(c) for c in cols])
-    scale = {c: stats.select(F.when(F.col(c) != 0, F.lit(1.0) / F.col(c)).otherwise(F.lit(0.0))).scalar()
-             for c in cols}
-    return df.select(key, *[(F.col(c) * scale[c]).alias(prefix + c) for c in cols])
+    std = {c: stats.select(c).scalar() for c in cols}
+    return df.select(key, *[F.when(std[c] != 0, F.col(c) / std[c]).otherwise(F.lit(0.0)).alias(prefix + c)
+                            for c in cols])

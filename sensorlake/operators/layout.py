@@ -14,13 +14,14 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a Parquet table at ``source`` into ~``target_file_bytes`` files at ``target``.
 
-    The input size comes from the file listing (no data read); rows are
-    spread round-robin over ``ceil(bytes / target)`` tasks, one file each.
-    The source is left untouched.
+    The input size comes from the file listing (no data read).  The scan
+    already packs small files into splits; ``coalesce`` then merges those
+    splits into at most ``ceil(bytes / target)`` tasks without a shuffle,
+    one output file each.  The source is left untouched.
     """
     total = files.inventory(spark, source, "*.parquet", precise=False).agg({"length": "sum"}).first()[0] or 0
     n = max(1, math.ceil(total / target_file_bytes))
-    spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(target)
+    spark.read.parquet(source).coalesce(n).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

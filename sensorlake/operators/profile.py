@@ -12,11 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake import config
 from sensorlake.functions.columns import AN_COLS, SENSOR_COLS
 
-config.ship_by_value(__name__)
-
 
 def _long(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """(keep..., sensor, v) rows for the non-null values of ``cols``."""
@@ -26,18 +23,6 @@ def _long(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> Data
             .where(F.col("v").isNotNull()))
 
 
-def _running_counts(batches):
-    """Per range partition: cumulative count before each (sensor, v), within the partition."""
-    import pandas as pd
-
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values(["sensor", "v"], kind="stable")
-    pdf["before"] = pdf.groupby("sensor")["c"].cumsum() - pdf["c"]
-    yield pdf[["pid", "sensor", "v", "c", "before"]]
-
-
 def exact_quantiles(long: DataFrame, probs: list[float], partitions: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``v`` per ``sensor`` from (sensor, v) rows.
 
@@ -52,8 +37,16 @@ def exact_quantiles(long: DataFrame, probs: list[float], partitions: int | None
     counts = long.groupBy("sensor", "v").agg(F.count(F.lit(1)).alias("c"))
     ranged = (counts.repartitionByRange(partitions, "sensor", "v")
               .select(F.spark_partition_id().alias("pid"), "sensor", "v", "c"))
-    local = ranged.mapInPandas(_running_counts, "pid int, sensor string, v double, c long, before long")
-    totals = local.groupBy("pid", "sensor").agg(F.sum("c").alias("t"))
+    # Running counts inside each (range partition, sensor) slice: slices are bounded by the range split.
+    slice_ = Window.partitionBy("pid", "sensor")
+    local = ranged.select("pid", "sensor", "v", "c",
+                          F.coalesce(F.sum("c").over(slice_.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)),
+                                     F.lit(0)).alias("before"),
+                          F.sum("c").over(slice_).alias("t"))
+    # Partition ids depend on the sampled range bounds; materialise once (reliable checkpoint) so the
+    # running counts and the per-partition totals always describe the same split, even after a retry.
+    local = local.checkpoint()
+    totals = local.select("pid", "sensor", "t").distinct()
     w = Window.partitionBy("sensor").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("pid", "sensor", F.coalesce(F.sum("t").over(w), F.lit(0)).alias("offset"),
                             F.sum("t").over(Window.partitionBy("sensor")).alias("n"))
@@ -170,18 +163,22 @@ def pair_density(df: DataFrame, cols: list[str] = AN_COLS, bins: int = 10) -> Da
 
 
 def correlations(df: DataFrame, cols: list[str] = AN_COLS) -> DataFrame:
-    """Pearson correlation of every column pair over pairwise non-null rows, in one aggregate."""
-    aggs, pairs = [], list(combinations(cols, 2))
-    for i, (x, y) in enumerate(pairs):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(xv, yv).alias(f"c{i}"),
-                 F.stddev_samp(xv).alias(f"sx{i}"), F.stddev_samp(yv).alias(f"sy{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (x, y) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0)
-        corr = F.when(ok, F.col(f"c{i}") / (F.col(f"sx{i}") * F.col(f"sy{i}")))
-        rows.append(F.struct(F.lit(x).alias("sensor_x"), F.lit(y).alias("sensor_y"),
-                             F.col(f"n{i}").cast("bigint").alias("n"), corr.alias("correlation")))
-    return wide.select(F.inline(F.array(*rows)))
+    """Pearson correlation of every column pair over pairwise non-null rows.
+
+    Each row emits one (x, y) pair per column pair where both are present;
+    a grouped aggregate per pair (combined map-side) gives n, the sample
+    covariance and both standard deviations.
+    """
+    pairs = list(combinations(cols, 2))
+    cells = F.array(*[F.struct(F.lit(x).alias("sensor_x"), F.lit(y).alias("sensor_y"),
+                               F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+                      for x, y in pairs])
+    long = df.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("sensor_x", "sensor_y").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.covar_samp("x", "y").alias("c"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    every = df.sparkSession.createDataFrame(pairs, "sensor_x string, sensor_y string")
+    out = every.join(agg, ["sensor_x", "sensor_y"], "left")
+    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    return out.select("sensor_x", "sensor_y", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                      F.when(ok, F.col("c") / (F.col("sx") * F.col("sy"))).alias("correlation"))

@@ -19,7 +19,9 @@ def tfidf(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     tokens = docs.select(key, F.explode(F.split(F.lower(F.col(text)), TOKEN_SPLIT)).alias("term")) \
         .where(F.col("term") != "")
     tf = tokens.groupBy(key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+    # Counting a tf column keeps the (doc, term) aggregate identical on both
+    # branches, so its shuffle is computed once and reused.
+    df = tf.groupBy("term").agg(F.count("tf").cast("bigint").alias("df"))
     n = docs.agg(F.count(F.lit(1))).scalar()
     idf = F.ln((n + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
     j = tf.join(df, "term")

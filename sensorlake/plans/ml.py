@@ -88,7 +88,7 @@ def ml_best_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vectorized_udf_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule as a pandas UDF registered for SQL, applied to every reading."""
     name = rules.register_rule(spark)
-    r = unique_readings(spark, tables_dir).selectExpr("reading_id", f"{rules.rule_sql_call(name)} AS r")
+    r = unique_readings(spark, tables_dir, AN_COLS).selectExpr("reading_id", f"{rules.rule_sql_call(name)} AS r")
     return r.select("reading_id", "r.score", "r.status_forecast")
 
 

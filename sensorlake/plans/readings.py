@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import config
-from sensorlake.functions.columns import AN_COLS, BRONZE_COLS, GOLD_COLS
+from sensorlake.functions.columns import AN_COLS, BRONZE_COLS, GOLD_COLS, SENSOR_COLS
 from sensorlake.operators import kpis, profile, refine
 from sensorlake.sources.tables import read_table
 
@@ -21,8 +21,17 @@ def status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "turbine_status")
 
 
-def unique_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refine.dedup_readings(readings(spark, tables_dir))
+def unique_readings(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per reading id, optionally of a few columns only.
+
+    Projecting before the de-duplication keeps the scan and the shuffle to
+    the columns a job needs (copies share every column, so the result is
+    the same as de-duplicating whole rows and projecting afterwards).
+    """
+    src = readings(spark, tables_dir)
+    if columns is not None:
+        src = src.select("reading_id", *[c for c in columns if c != "reading_id"])
+    return refine.dedup_readings(src)
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def distinct_turbines_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.summarize(unique_readings(spark, tables_dir))
+    return profile.summarize(unique_readings(spark, tables_dir, SENSOR_COLS))
 
 
 def sensor_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,15 +104,15 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.histogram(unique_readings(spark, tables_dir).select(*AN_COLS), AN_COLS, 20)
+    return profile.histogram(unique_readings(spark, tables_dir, AN_COLS).select(*AN_COLS), AN_COLS, 20)
 
 
 def feature_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.pair_density(unique_readings(spark, tables_dir).select(*AN_COLS), AN_COLS, 10)
+    return profile.pair_density(unique_readings(spark, tables_dir, AN_COLS).select(*AN_COLS), AN_COLS, 10)
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.correlations(unique_readings(spark, tables_dir).select(*AN_COLS), AN_COLS)
+    return profile.correlations(unique_readings(spark, tables_dir, AN_COLS).select(*AN_COLS), AN_COLS)
 
 
 def power_clean_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def dashboard_tables_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "database string, table_name string, row_count bigint, current_database string")
 
 
+def reset_dashboard(spark: SparkSession) -> None:
+    """Drop the dashboard database and its table entries; registered data stays where it is."""
+    tables.drop_database(spark, DASHBOARD_DATABASE)
+
+
 def sized_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write gold with at most 1,000,000 rows per file and read it back."""
     target = os.path.join(config.job_dir(spark, "sized_write"), "turbine_gold")
