@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating exactly what some jobs return.
+"""SQL statements (DuckDB dialect) stating exactly what some jobs return.
 
 Each statement reads the tables as views named after them; tests compare
-the Spark job with it.  ``ORACLE_SQL`` maps a job name to its statement.
+the Spark job with it.  ``EXPECTED_SQL`` maps a job name to its statement.
 """
 
 _AN = ["AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10"]
@@ -253,7 +253,7 @@ FEATURE_CORRELATION = "\nUNION ALL\n".join(
     f"AS correlation FROM (SELECT DISTINCT * FROM sensor_readings) WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
     for i, x in enumerate(_AN) for y in _AN[i + 1:])
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "gold_batch_build": GOLD_BATCH_BUILD,
     "gold_for_ml_build": GOLD_FOR_ML_BUILD,
     "gold_report_select": GOLD_REPORT_SELECT,

@@ -1,11 +1,11 @@
-"""Each job with reference SQL returns exactly what the SQL states (DuckDB over the same tables)."""
+"""Each job with an SQL statement of its result returns exactly those rows (DuckDB over the same tables)."""
 
 import os
 
 import duckdb
 import pytest
 
-from sensorlake.plans import corrections, landing, ml, quality, readings, reference_sql
+from sensorlake.plans import corrections, landing, ml, quality, readings, expected_sql
 from tests.compare import same_rows
 
 JOBS = {
@@ -52,12 +52,12 @@ def duck(tables_dir: str):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLE_SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", sorted(expected_sql.EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, sf001, name):
     con = duck(sf001)
-    ok, why = same_rows(JOBS[name](spark, sf001), con.sql(reference_sql.ORACLE_SQL[name]))
+    ok, why = same_rows(JOBS[name](spark, sf001), con.sql(expected_sql.EXPECTED_SQL[name]))
     assert ok, why
 
 
-def test_every_reference_has_a_job():
-    assert set(reference_sql.ORACLE_SQL) == set(JOBS)
+def test_every_statement_has_a_job():
+    assert set(expected_sql.EXPECTED_SQL) == set(JOBS)
