@@ -142,3 +142,8 @@ def fleet_kpi_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_tiles(spark, readings(spark, tables_dir),
                           refine.status_report(status(spark, tables_dir)),
                           power_efficiency(spark, tables_dir))
+
+
+def turbine_vibration_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbine-days whose vibration level departs from the turbine's own history (|z| > 3)."""
+    return kpis.vibration_anomalies(turbine_daily_profile(spark, tables_dir))

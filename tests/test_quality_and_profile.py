@@ -76,3 +76,20 @@ def test_exact_quantiles_across_range_partitions(spark):
            for r in profile.exact_quantiles(long, [0.25, 0.5, 0.75], partitions=5).collect()}
     for k, vals in data.items():
         assert got[k] == pytest.approx(tuple(np.percentile(vals, [25, 50, 75])))
+
+
+def test_vibration_anomalies_match_brute_force(spark):
+    from sensorlake.operators import kpis
+
+    daily = [(1, f"2020-03-{d:02d}", 10, v) for d, v in zip(range(1, 12), [1.0] * 10 + [9.0])] + \
+            [(2, "2020-03-01", 5, 2.0), (2, "2020-03-02", 5, 2.0), (3, "2020-03-01", 1, None)]
+    df = spark.createDataFrame(daily, "ID bigint, day string, readings bigint, vibration_rms double") \
+        .withColumn("day", F.to_date("day"))
+    got = {(r["ID"], str(r["day"])): r for r in kpis.vibration_anomalies(df).collect()}
+    vals = [1.0] * 10 + [9.0]
+    mean = statistics.mean(vals)
+    std = statistics.stdev(vals)
+    assert got[(1, "2020-03-11")]["z_score"] == pytest.approx((9.0 - mean) / std)
+    assert got[(1, "2020-03-11")]["anomaly"] and not got[(1, "2020-03-01")]["anomaly"]
+    assert got[(2, "2020-03-01")]["z_score"] is None and not got[(2, "2020-03-01")]["anomaly"]
+    assert (3, "2020-03-01") not in got
