@@ -19,6 +19,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.sources import files, landing, schema_store
 
 SOURCE_FILE = "_source_file"
+LOADS_SCHEMA = "load_id bigint, file_name string, arrived_at timestamp_ntz, rows bigint, rescued_rows bigint"
 #: An inferred key becomes a column when at least this share of the sampled object lines carry it;
 #: rarer keys (stray or misspelled ones) stay in the rescue column.
 INFER_MIN_SHARE = 0.1
@@ -77,25 +79,32 @@ def new_columns(batch: DataFrame, fields: list[tuple[str, str]]) -> list[tuple[s
 
     The type is the most frequent JSON type of the key's non-null values
     (ties to the wider type); integers widen to double, as sensor values do.
+    One job: per-(key, type) line counts and the object-line count together.
     """
     known = [n.lower() for n, _ in fields]
-    objects = batch.where(landing.json_object(F.col("line")).isNotNull()).count()
-    if objects == 0:
-        return []
     kv = landing.key_values(batch, keep=["__lid"]) \
         .where(~F.lower(F.col("key")).isin(*known) & ~F.col("key").startswith("_"))
-    counts = {r["key"]: r["n"] for r in kv.groupBy("key").agg(F.count_distinct("__lid").alias("n")).collect()}
-    wanted = {k for k, n in counts.items() if n >= EVOLVE_MIN_LINES and n >= EVOLVE_MIN_SHARE * objects}
-    if not wanted:
+    per_type = kv.groupBy("key", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    objects = batch.where(landing.json_object(F.col("line")).isNotNull()) \
+        .agg(F.count(F.lit(1)).alias("n")).select(F.lit(None).cast("string").alias("key"),
+                                                  F.lit(None).cast("string").alias("json_type"), "n")
+    rows = per_type.unionByName(objects).collect()
+    total = next((r["n"] for r in rows if r["key"] is None), 0)
+    if total == 0:
         return []
+    lines: dict[str, int] = {}
     types: dict[str, list] = {}
-    for r in kv.where(F.col("key").isin(*wanted) & (F.col("json_type") != "null")) \
-            .groupBy("key", "json_type").count().collect():
-        types.setdefault(r["key"], []).append((r["count"], landing.TYPE_WIDTH.get(r["json_type"], 0), r["json_type"]))
+    for r in rows:
+        if r["key"] is None:
+            continue
+        lines[r["key"]] = lines.get(r["key"], 0) + r["n"]
+        if r["json_type"] != "null":
+            types.setdefault(r["key"], []).append((r["n"], landing.TYPE_WIDTH.get(r["json_type"], 0), r["json_type"]))
     out = []
-    for k in sorted(wanted):
-        jt = max(types[k])[2] if k in types else "string"
-        out.append((k, "double" if jt == "bigint" else jt))
+    for k in sorted(lines):
+        if lines[k] >= EVOLVE_MIN_LINES and lines[k] >= EVOLVE_MIN_SHARE * total:
+            jt = max(types[k])[2] if k in types else "string"
+            out.append((k, "double" if jt == "bigint" else jt))
     return out
 
 
@@ -127,18 +136,16 @@ class BronzeWriter:
             audit = parsed.groupBy(SOURCE_FILE, "__path", "__mtime").agg(
                 F.count_if(F.col("__ne")).cast("bigint").alias("rows"),
                 F.count_if(F.col("__ne") & F.col(landing.RESCUE_COL).isNotNull()).cast("bigint").alias("rescued_rows"))
-            # The batch holds a handful of files: stat them where the listing happens.
-            stamps = {r["__path"]: files.local_mtime_micros(r["__path"])
-                      for r in audit.select("__path").collect()}
-            stamp = F.lit(None).cast("bigint")
-            for path, micros in stamps.items():
-                if micros is not None:
-                    stamp = F.when(F.col("__path") == path, F.lit(micros)).otherwise(stamp)
-            arrived = F.coalesce(F.timestamp_micros(stamp).cast("timestamp_ntz"),
-                                 F.col("__mtime").cast("timestamp_ntz"))
-            audit = audit.select(F.lit(batch_id).cast("bigint").alias("load_id"), F.col(SOURCE_FILE).alias("file_name"),
-                                 arrived.alias("arrived_at"), "rows", "rescued_rows")
-            audit.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.table + "_loads", f"_load={batch_id}"))
+            # One record per file of the batch (a handful): stamp each with the file's modification
+            # time, at full precision where the file system can be stat'ed.
+            records = []
+            for r in audit.collect():
+                micros = files.local_mtime_micros(r["__path"])
+                arrived = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)) if micros is not None \
+                    else r["__mtime"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+                records.append((batch_id, r[SOURCE_FILE], arrived, r["rows"], r["rescued_rows"]))
+            (spark.createDataFrame(records, LOADS_SCHEMA).coalesce(1).write.mode("overwrite")
+             .parquet(os.path.join(self.table + "_loads", f"_load={batch_id}")))
             parsed.unpersist()
         finally:
             batch.unpersist()
