@@ -85,8 +85,7 @@ def status_report(status: DataFrame, key: str = "id", col: str = "status",
     return agg.select(
         "id",
         label.alias("status"),
-        F.when(label.isNotNull(), F.concat(F.upper(F.substring(label, 1, 1)), F.substring(label, 2, 1 << 20)))
-        .alias("display_status"),
+        F.initcap(label).alias("display_status"),
         conflict.alias("conflict"),
         F.col("files").cast("bigint").alias("files"))
 
