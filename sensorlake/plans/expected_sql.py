@@ -253,6 +253,99 @@ FEATURE_CORRELATION = "\nUNION ALL\n".join(
     f"AS correlation FROM (SELECT DISTINCT * FROM sensor_readings) WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
     for i, x in enumerate(_AN) for y in _AN[i + 1:])
 
+SILVER_CTE = """silver AS (
+  SELECT reading_id, ID, "TIMESTAMP", AN3, AN4, AN5, AN6, AN7, AN8, AN9, AN10, SPEED, _rescued_data
+  FROM sensor_readings WHERE _rescued_data IS NULL AND ID IS NOT NULL)"""
+
+SILVER_REFINE_STREAM = f"WITH {SILVER_CTE} SELECT * FROM silver"
+
+CLONE_TABLE = "SELECT * FROM sensor_readings"
+
+_BINS = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS sensor, {c} AS v, lo, hi FROM (SELECT DISTINCT * FROM sensor_readings),
+       (SELECT min({c}) AS lo, max({c}) AS hi FROM (SELECT DISTINCT * FROM sensor_readings)) WHERE {c} IS NOT NULL"""
+    for c in _AN)
+
+FEATURE_HISTOGRAM = f"""
+WITH vals AS ({_BINS}),
+b AS (SELECT sensor, lo, hi,
+             CASE WHEN hi = lo THEN 1 ELSE CAST(least(20, floor((v - lo) / ((hi - lo) / 20)) + 1) AS INTEGER) END AS bin
+      FROM vals)
+SELECT sensor, bin, lo + (bin - 1) * ((hi - lo) / 20) AS lower,
+       CASE WHEN hi = lo THEN lo ELSE lo + bin * ((hi - lo) / 20) END AS upper, CAST(count(*) AS BIGINT) AS count
+FROM b GROUP BY sensor, bin, lo, hi"""
+
+_RULE_LIST = "list_filter([" + ", ".join(
+    f"CASE WHEN NOT coalesce({pred}, false) THEN '{name}' END" for name, _, pred in _RULES) + "], lambda x: x IS NOT NULL)"
+
+EXPECTATIONS_APPLY = f"""
+SELECT reading_id, {_RULE_LIST} AS failed_rules,
+       coalesce(ID IS NOT NULL, false) AND coalesce(_rescued_data IS NULL, false) AS kept
+FROM sensor_readings"""
+
+STREAM_QUALITY_METRICS = f"""
+WITH m AS ({EXPECTATIONS_METRICS})
+SELECT rule, action, CAST(sum(passed) AS BIGINT) AS passed, CAST(sum(failed) AS BIGINT) AS failed
+FROM m GROUP BY rule, action"""
+
+SAMPLE_ROWS = """
+SELECT * FROM (SELECT DISTINCT * FROM sensor_readings)
+WHERE ('0x' || substr(md5('sample42:' || CAST(reading_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.01"""
+
+ML_ASSEMBLE_SCALE = f"""
+WITH {GOLD_CTE}, g AS (SELECT DISTINCT * FROM gold WHERE status IS NOT NULL AND {_ALL_AN}),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS s_{c}" for c in _AN)} FROM g)
+SELECT reading_id, {", ".join(f"CASE WHEN s_{c} <> 0 THEN {c} / s_{c} ELSE 0 END AS f_{c}" for c in _AN)}
+FROM g, s"""
+
+ML_ONE_HOT = f"""
+WITH idx AS ({ML_INDEX_LABEL})
+SELECT status, label,
+       list_transform(range(CAST((SELECT count(*) FROM idx) AS BIGINT)),
+                      lambda i: CASE WHEN i = label THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS one_hot
+FROM idx"""
+
+ML_AUROC = f"""
+WITH {GOLD_CTE}, g AS (SELECT DISTINCT * FROM gold WHERE status IS NOT NULL AND {_ALL_AN}),
+s AS (SELECT sqrt(({" + ".join(f"{c} * {c}" for c in _AN)}) / 8.0) AS score, status = 'damaged' AS pos FROM g),
+r AS (SELECT pos, avg(rn) OVER (PARTITION BY score) AS midrank
+      FROM (SELECT *, row_number() OVER (ORDER BY score) AS rn FROM s)),
+c AS (SELECT count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS n,
+             sum(midrank) FILTER (WHERE pos) AS rp FROM r)
+SELECT CAST(p AS BIGINT) AS positives, CAST(n AS BIGINT) AS negatives,
+       CASE WHEN p > 0 AND n > 0 THEN (rp - p * (p + 1) / 2.0) / (p * n) END AS auroc FROM c"""
+
+VECTORIZED_UDF_SCORING = f"""
+SELECT reading_id, CASE WHEN {_ALL_AN} THEN sqrt(({" + ".join(f"{c} * {c}" for c in _AN)}) / 8.0) END AS score,
+       CASE WHEN NOT ({_ALL_AN}) THEN NULL
+            WHEN sqrt(({" + ".join(f"{c} * {c}" for c in _AN)}) / 8.0) > 1.0 THEN 'damaged' ELSE 'healthy' END
+         AS status_forecast
+FROM (SELECT DISTINCT * FROM sensor_readings)"""
+
+TURBINE_VIBRATION_ANOMALIES = f"""
+WITH d AS ({TURBINE_DAILY_PROFILE}), r AS (SELECT * FROM d WHERE vibration_rms IS NOT NULL),
+b AS (SELECT ID, avg(vibration_rms) AS turbine_mean, stddev_samp(vibration_rms) AS turbine_std FROM r GROUP BY ID)
+SELECT r.ID, r.day, r.readings, r.vibration_rms, b.turbine_mean, b.turbine_std,
+       CASE WHEN b.turbine_std > 0 THEN (r.vibration_rms - b.turbine_mean) / b.turbine_std END AS z_score,
+       coalesce(abs(CASE WHEN b.turbine_std > 0 THEN (r.vibration_rms - b.turbine_mean) / b.turbine_std END) > 3,
+                false) AS anomaly
+FROM r JOIN b ON r.ID = b.ID"""
+
+DASHBOARD_TABLES_SETUP = "\nUNION ALL\n".join(
+    f"SELECT 'demo_turbine' AS database, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"'demo_turbine' AS current_database FROM {source}"
+    for name, source in [("turbine_bronze", "sensor_readings"), ("turbine_status", "turbine_status"),
+                         ("turbine_power_bronze", "power_output"), ("turbine_power_prediction", "power_forecast")])
+
+ML_TFIDF = """
+WITH t AS (SELECT doc_id, unnest(regexp_split_to_array(lower(text), '[^\\p{L}\\p{Nd}]+')) AS term FROM documents),
+tf AS (SELECT doc_id, term, CAST(count(*) AS BIGINT) AS tf FROM t WHERE term <> '' GROUP BY doc_id, term),
+df AS (SELECT term, CAST(count(*) AS BIGINT) AS df FROM tf GROUP BY term),
+n AS (SELECT count(*) AS n FROM documents)
+SELECT tf.doc_id, tf.term, tf.tf, df.df, ln((n.n + 1.0) / (df.df + 1.0)) AS idf,
+       tf.tf * ln((n.n + 1.0) / (df.df + 1.0)) AS tfidf
+FROM tf JOIN df ON tf.term = df.term, n"""
+
 EXPECTED_SQL: dict[str, str] = {
     "gold_batch_build": GOLD_BATCH_BUILD,
     "gold_for_ml_build": GOLD_FOR_ML_BUILD,
@@ -284,4 +377,20 @@ EXPECTED_SQL: dict[str, str] = {
     "ml_best_run": ML_BEST_RUN,
     "landing_line_dedup": LANDING_LINE_DEDUP,
     "feature_correlation": FEATURE_CORRELATION,
+    "silver_refine_stream": SILVER_REFINE_STREAM,
+    "gold_label_stream": GOLD_BATCH_BUILD,
+    "sized_write": GOLD_BATCH_BUILD,
+    "corrections_stream_apply": MERGE_CORRECTIONS,
+    "clone_table": CLONE_TABLE,
+    "feature_histogram": FEATURE_HISTOGRAM,
+    "expectations_apply": EXPECTATIONS_APPLY,
+    "stream_quality_metrics": STREAM_QUALITY_METRICS,
+    "sample_rows": SAMPLE_ROWS,
+    "ml_assemble_scale": ML_ASSEMBLE_SCALE,
+    "ml_one_hot": ML_ONE_HOT,
+    "ml_auroc": ML_AUROC,
+    "vectorized_udf_scoring": VECTORIZED_UDF_SCORING,
+    "turbine_vibration_anomalies": TURBINE_VIBRATION_ANOMALIES,
+    "dashboard_tables_setup": DASHBOARD_TABLES_SETUP,
+    "ml_tfidf": ML_TFIDF,
 }
