@@ -196,11 +196,11 @@ def load_history(spark: SparkSession, table: str) -> DataFrame:
     """One row per load: its number (in load order), file, landing time, rows and rescued rows.
 
     Loads are numbered by micro-batch, then landing time and file name
-    within a batch; numbering runs over the few load records only.
+    within a batch, with a distributed row numbering (the audit grows with
+    the number of files).
     """
-    from pyspark.sql import Window
+    from sensorlake.functions.numbering import global_row_number
 
     loads = read_loads(spark, table)
-    w = Window.orderBy("load_id", "arrived_at", "file_name")
-    return loads.select(F.row_number().over(w).cast("bigint").alias("load_no"), "file_name", "arrived_at",
-                        "rows", "rescued_rows")
+    numbered = global_row_number(loads, ["load_id", "arrived_at", "file_name"], "load_no")
+    return numbered.select("load_no", "file_name", "arrived_at", "rows", "rescued_rows")

@@ -69,3 +69,12 @@ def test_model_expression_and_udf_match_pipeline(spark, sf0001):
     nulls = spark.createDataFrame([(None,) + (1.0,) * 7], ", ".join(f"{c} double" for c in AN_COLS))
     got = nulls.selectExpr(f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f").first()["f"]
     assert got is None
+
+
+def test_global_row_number_is_consecutive_in_order(spark):
+    from sensorlake.functions.numbering import global_row_number
+
+    df = spark.range(0, 1000).selectExpr("id", "(id * 7919) % 1000 AS k").repartition(5)
+    rows = global_row_number(df, ["k", "id"], "n", partitions=4).collect()
+    ordered = sorted(rows, key=lambda r: (r["k"], r["id"]))
+    assert [r["n"] for r in ordered] == list(range(1, 1001))
