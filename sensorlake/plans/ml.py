@@ -116,13 +116,14 @@ def status_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = runs.new_run_id()
     path = os.path.join(exp, "models", run_id)
     train.full_model(prep, model).save(path)
-    runs.record_runs(spark, os.path.join(exp, "runs"), [{
+    runs.record_runs(spark, os.path.join(exp, "training_runs"), [{
         "run_id": run_id, "experiment_id": "status_model_training", "status": "FINISHED", "start_time": start,
         "end_time": _now(), "tags": dict([runs.MODEL_TAG]),
         "metrics": {"f1": m["f1"], "precision": m["weightedPrecision"], "recall": m["weightedRecall"],
                     **({"AUROC": auc} if auc is not None else {})},
         "params": {"maxDepth": depth, "maxIter": train.BOOSTING_ROUNDS}, "model_path": path}])
     counts = (prep.train.count(), prep.test.count())
+    prep.release()
     return spark.createDataFrame([(counts[0], counts[1], depth, m["f1"], m["accuracy"])],
                                  "train_rows bigint, test_rows bigint, best_max_depth int, test_f1 double, "
                                  "test_accuracy double")
@@ -149,8 +150,7 @@ def evaluate_runs(spark: SparkSession, tables_dir: str, depths: list[int] = trai
                         "params": {"maxDepth": depth, "maxIter": train.BOOSTING_ROUNDS}, "model_path": path})
         out.append((run_id, depth, "FINISHED", m["f1"], m["weightedPrecision"], m["weightedRecall"], auc))
     runs.record_runs(spark, os.path.join(exp, "runs"), records)
-    prep.train.unpersist()
-    prep.test.unpersist()
+    prep.release()
     return spark.createDataFrame(out, "run_id string, max_depth int, status string, f1 double, precision double, "
                                       "recall double, auroc double")
 
@@ -160,7 +160,7 @@ def ml_evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chosen_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Model path of the best recorded run; runs the depth grid first when none is recorded."""
+    """Model path of the best run recorded by the depth-grid evaluation (run first when none is recorded)."""
     runs_path = os.path.join(experiment_dir(spark, tables_dir), "runs")
     if not os.path.exists(runs_path):
         evaluate_runs(spark, tables_dir)
@@ -202,7 +202,9 @@ def ml_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train.train_random_forest(prep)
     m = train.evaluate(model, prep.test)
     model.save(os.path.join(config.job_dir(spark, "random_forest"), "model"))
-    return spark.createDataFrame([(prep.train.count(), prep.test.count(), m["f1"], m["accuracy"])],
+    counts = (prep.train.count(), prep.test.count())
+    prep.release()
+    return spark.createDataFrame([(counts[0], counts[1], m["f1"], m["accuracy"])],
                                  "train_rows bigint, test_rows bigint, test_f1 double, test_accuracy double")
 
 
@@ -213,6 +215,7 @@ def ml_sampled_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     d, i = configs[best]
     model = train.gbt(d, i, train.SEARCH_MIN_INSTANCES).fit(prep.train)
     test_f1 = train.evaluate(model, prep.test)["f1"]
+    prep.release()
     rows = [(k + 1, configs[k][0], configs[k][1], scores[k], k == best, test_f1 if k == best else None)
             for k in range(len(configs))]
     return spark.createDataFrame(rows, "trial int, max_depth int, max_iter int, cv_f1 double, best boolean, "
