@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.sources import landing, schema_store
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread
 
 #: Key given a type instead of inferring one (its text form is a timestamp).
 TYPE_HINTS = {"TIMESTAMP": "timestamp_ntz"}
@@ -18,8 +18,8 @@ SAMPLE_FILES = 10
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing lines: (file_name, line_no, arrived_at, line)."""
-    return read_table(spark, tables_dir, "sensor_landing")
+    """Landing lines: (file_name, line_no, arrived_at, line), spread over the cores for parsing."""
+    return spread(read_table(spark, tables_dir, "sensor_landing"))
 
 
 def rescued_data_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

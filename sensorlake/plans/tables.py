@@ -45,4 +45,4 @@ def sized_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ml_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text.tfidf(tables.read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return text.tfidf(tables.spread(tables.read_table(spark, tables_dir, "documents").select("doc_id", "text")))

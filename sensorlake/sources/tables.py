@@ -104,3 +104,16 @@ def clone_table(spark: SparkSession, source: DataFrame, location: str,
     if table:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
     return spark.read.parquet(location)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores, for CPU-heavy row work.
+
+    Large tables already scan as many splits and are returned unchanged; a
+    small table stored as one big split (a single row group) is dealt
+    round-robin, so parsing or tokenising it is not left to one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
