@@ -31,14 +31,19 @@ def _mtime_micros(paths: pd.Series) -> pd.Series:
     return pd.Series([local_mtime_micros(p) for p in paths], dtype="Int64")
 
 
+def ntz_from_micros(micros: Column) -> Column:
+    """A time without zone from microseconds since the epoch, independent of the session zone."""
+    seconds = micros.cast("decimal(24,6)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def precise_mtime(path: Column, coarse: Column) -> Column:
     """Microsecond modification time where the file system offers it, else Spark's (milliseconds).
 
     File listings carry milliseconds; on a POSIX mount the executors stat the
-    files for the full precision.
+    files for the full precision.  Both are read as UTC wall-clock times.
     """
-    micros = _mtime_micros(path)
-    return F.coalesce(F.timestamp_micros(micros).cast("timestamp_ntz"), coarse.cast("timestamp_ntz"))
+    return ntz_from_micros(F.coalesce(_mtime_micros(path), F.unix_micros(coarse)))
 
 
 def relative_path(path: Column, root: str) -> Column:
@@ -58,6 +63,6 @@ def inventory(spark: SparkSession, root: str, glob: str = "*", precise: bool = T
               .option("pathGlobFilter", glob).load(root)
               .select("path", "length", "modificationTime"))
     mtime = precise_mtime(F.col("path"), F.col("modificationTime")) if precise \
-        else F.col("modificationTime").cast("timestamp_ntz")
+        else ntz_from_micros(F.unix_micros(F.col("modificationTime")))
     return listed.select(relative_path(F.col("path"), root).alias("file_name"),
                          F.col("length").cast("bigint").alias("length"), mtime.alias("modification_time"))
