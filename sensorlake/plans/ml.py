@@ -16,6 +16,7 @@ from sensorlake.functions.columns import AN_COLS, LABELS, rule_forecast, vibrati
 from sensorlake.ml import features, metrics, rules, runs, score, train
 from sensorlake.operators import refine
 from sensorlake.plans.readings import gold_for_ml, unique_readings
+from sensorlake.sources import fs
 from sensorlake.sources.tables import read_table, stream_table
 
 #: Seed of the exploration sample.
@@ -162,7 +163,7 @@ def ml_evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chosen_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Model path of the best run recorded by the depth-grid evaluation (run first when none is recorded)."""
     runs_path = os.path.join(experiment_dir(spark, tables_dir), "runs")
-    if not os.path.exists(runs_path):
+    if not fs.exists(spark, runs_path):
         evaluate_runs(spark, tables_dir)
     best = runs.best_run(spark.read.parquet(runs_path)).first()
     if best is None:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.sources import fs
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -40,8 +42,8 @@ def stream_path(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if fs.is_file(spark, path):
+        return reader.option("pathGlobFilter", fs.name(path)).load(fs.parent(path))
     return reader.load(path)
 
 
@@ -72,10 +74,10 @@ def register_external(spark: SparkSession, database: str, table: str, location:
     Re-running is a no-op (``IF NOT EXISTS``).  A single-file dataset is
     registered through its folder with a glob filter on its name.
     """
-    if os.path.isfile(location):
+    if fs.is_file(spark, location):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING {fmt} "
-            f"OPTIONS (path '{os.path.dirname(location)}', pathGlobFilter '{os.path.basename(location)}')")
+            f"OPTIONS (path '{fs.parent(location)}', pathGlobFilter '{fs.name(location)}')")
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING {fmt} LOCATION '{location}'")
 

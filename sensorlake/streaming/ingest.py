@@ -46,8 +46,8 @@ def list_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> D
 def earliest_files(spark: SparkSession, landing_dir: str, n: int, glob: str = "*.json") -> list[str]:
     """Absolute paths of the ``n`` earliest files by modification time, then name."""
     inv = list_files(spark, landing_dir, glob).orderBy("modification_time", "file_name").limit(n)
-    root = os.path.abspath(landing_dir.removeprefix("file:"))
-    return [os.path.join(root, r["file_name"]) for r in inv.collect()]
+    root = landing_dir.rstrip("/")
+    return [f"{root}/{r['file_name']}" for r in inv.collect()]
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -125,7 +125,7 @@ class BronzeWriter:
             if self.evolve:
                 added = new_columns(lines, fields)
                 if added:
-                    schema_store.add_fields(self.schema_location, added)
+                    schema_store.add_fields(spark, self.schema_location, added)
                     fields = fields + added
             fields = ordered_fields(fields, self.column_order)
             parsed = landing.parse_frame(batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne")),
