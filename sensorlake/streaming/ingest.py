@@ -115,10 +115,12 @@ class BronzeWriter:
                  column_order: list[str], evolve: bool = True):
         self.spark, self.landing_dir, self.table = spark, landing_dir, table
         self.schema_location, self.column_order, self.evolve = schema_location, column_order, evolve
+        # The saved schema is read once per query start; this writer is its only widener meanwhile.
+        self.fields = schema_store.fields_of(schema_store.load(spark, schema_location))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        fields = schema_store.fields_of(schema_store.load(spark, self.schema_location))
+        fields = list(self.fields)
         batch = batch.withColumn("__lid", F.monotonically_increasing_id()).persist()
         try:
             lines = batch.where(landing.non_empty())
@@ -127,6 +129,7 @@ class BronzeWriter:
                 if added:
                     schema_store.add_fields(spark, self.schema_location, added)
                     fields = fields + added
+                    self.fields = fields
             fields = ordered_fields(fields, self.column_order)
             parsed = landing.parse_frame(batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne")),
                                          fields, keep=["__path", "__mtime", "__ne"])
