@@ -67,19 +67,37 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
 
 
+def _registered_at(spark: SparkSession, database: str, table: str) -> str | None:
+    """Location (plus glob filter) of an existing table, or None when it does not exist."""
+    if not spark.catalog.tableExists(table, database):
+        return None
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()}
+    return f"{info.get('Location', '')}|{info.get('Storage Properties', '')}"
+
+
 def register_external(spark: SparkSession, database: str, table: str, location: str,
                       fmt: str = "parquet") -> None:
     """Register existing data as a table by location, without copying it.
 
-    Re-running is a no-op (``IF NOT EXISTS``).  A single-file dataset is
+    Re-running with the same location changes nothing; a table registered at
+    another location is re-pointed (only its catalog entry is replaced; the
+    table is external, so no data is dropped).  A single-file dataset is
     registered through its folder with a glob filter on its name.
     """
     if fs.is_file(spark, location):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING {fmt} "
-            f"OPTIONS (path '{fs.parent(location)}', pathGlobFilter '{fs.name(location)}')")
+        options = f"OPTIONS (path '{fs.parent(location)}', pathGlobFilter '{fs.name(location)}')"
     else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING {fmt} LOCATION '{location}'")
+        options = f"LOCATION '{location}'"
+    ddl = f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING {fmt} {options}"
+    before = _registered_at(spark, database, table)
+    spark.sql(ddl)
+    if before is not None:
+        wanted = fs.parent(location) if fs.is_file(spark, location) else location
+        if wanted.removeprefix("file:") not in before.removeprefix("file:") or \
+                (fs.is_file(spark, location) and fs.name(location) not in before):
+            if spark.catalog.getTable(f"{database}.{table}").tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE `{database}`.`{table}`")
+                spark.sql(ddl)
 
 
 def current_database(spark: SparkSession) -> str:
