@@ -62,3 +62,27 @@ def test_ingest_restart_evolution_and_audit(spark):
     inv = {r["file_name"]: r for r in files.inventory(spark, landing).collect()}
     assert inv["2020/03/01/a.json"]["length"] == len('{"reading_id":1,"ID":7,"AN3":0.5}\n{"reading_id":2,"ID":7,"AN3":1.5}\n')
     assert str(inv["2020/03/02/b.json"]["modification_time"]).endswith(":10.000010")
+
+
+def test_layered_refresh_counts_and_rerun(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from sensorlake.streaming import layered
+
+    base = tempfile.mkdtemp(prefix="layers-test-")
+    landing, status_dir, root = (os.path.join(base, n) for n in ("landing", "status", "root"))
+    t0 = 1_590_000_000_000_000
+    # Made-up readings and labels for two turbines; one reading lacks an id, one is rescued.
+    write(os.path.join(landing, "2020/05/20/a.json"),
+          ['{"reading_id":1,"ID":7,"AN3":0.5}', '{"reading_id":2,"AN3":1.5}', '{"reading_id":3,"ID":8,"AN3":"x"}',
+           '{"reading_id":4,"ID":8,"AN3":2.0}'], t0)
+    os.makedirs(status_dir)
+    pq.write_table(pa.table({"id": pa.array([7, 8], pa.int64()), "status": ["Damaged ", "healthy"]}),
+                   os.path.join(status_dir, "part-0.parquet"))
+    first = {r["layer"]: (r["rows"], r["dropped"]) for r in layered.refresh(spark, landing, status_dir, root).collect()}
+    assert first == {"bronze": (4, 0), "silver": (2, 2), "status": (2, 0), "gold": (2, 0)}
+    again = {r["layer"]: (r["rows"], r["dropped"]) for r in layered.refresh(spark, landing, status_dir, root).collect()}
+    assert again == first
+    gold = {r["reading_id"]: r["status"] for r in layered.srefine.read_batches(spark, os.path.join(root, "gold")).collect()}
+    assert gold == {1: "damaged", 4: "healthy"}
