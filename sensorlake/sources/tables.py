@@ -69,7 +69,7 @@ def drop_database(spark: SparkSession, database: str) -> None:
 
 def _registered_at(spark: SparkSession, database: str, table: str) -> str | None:
     """Location (plus glob filter) of an existing table, or None when it does not exist."""
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         return None
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()}
     return f"{info.get('Location', '')}|{info.get('Storage Properties', '')}"
