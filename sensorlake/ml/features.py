@@ -75,9 +75,9 @@ def scaled_features(df: DataFrame, cols: list[str] = AN_COLS, key: str = "readin
     """Each feature divided by its sample stddev over all rows, uncentred; stddev 0 gives 0.
 
     The scaling of MLlib's ``StandardScaler(withMean=False, withStd=True)``.
-    The standard deviations are scalar subqueries merged into one aggregate.
+    The standard deviations come from one aggregate (one row to the driver).
     """
-    stats = df.agg(*[F.stddev_samp(c).alias(c) for c in cols])
-    std = {c: stats.select(c).scalar() for c in cols}
-    return df.select(key, *[F.when(std[c] != 0, F.col(c) / std[c]).otherwise(F.lit(0.0)).alias(prefix + c)
+    row = df.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
+    std = {c: row[c] for c in cols}
+    return df.select(key, *[(F.col(c) / F.lit(std[c]) if std[c] else F.lit(0.0)).alias(prefix + c)
                             for c in cols])

@@ -117,9 +117,13 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def _ranges(df: DataFrame, cols: list[str]) -> dict[str, tuple[Column, Column]]:
-    """Scalar subqueries for min and max of each column; Spark merges them into one scan."""
-    stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols])
-    return {c: (stats.select(f"lo_{c}").scalar(), stats.select(f"hi_{c}").scalar()) for c in cols}
+    """Min and max of each column as literals: one aggregate job, one small row to the driver."""
+    row = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+
+    def lit(v):
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+    return {c: (lit(row[f"lo_{c}"]), lit(row[f"hi_{c}"])) for c in cols}
 
 
 def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
