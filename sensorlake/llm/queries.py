@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import packing
+from sensorlake.llm import decontamination, packing, quality, simhash
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -22,3 +22,39 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.tokenise(read(spark, tables_dir, "documents"), word_tokenizer())
     return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which items."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    marked, found = decontamination.with_overlap(docs, read(spark, tables_dir, "benchmark"))
+    return marked.select(
+        "doc_id", f"{found}.n_words", f"{found}.n_hit", F.size(f"{found}.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(f"{found}.items", ","), 256).alias("items_sha256"),
+        (F.col(f"{found}.n_hit") > 0).alias("contaminated"))
+
+
+def held_out(parts: int) -> Column:
+    """True for the documents that no model learns from: one in ``parts``, chosen by id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+#: Least quality score of a document worth training on.
+GOOD = 0.7
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.Model:
+    return quality.learn(docs.where(~held_out(4)), read(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, and whether it is good enough to train on."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.with_score(docs, quality_model(spark, docs, tables_dir)).select(
+        "doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(read(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
