@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, packing, quality, simhash
+from sensorlake.llm import attribution, decontamination, katz, licenses, packing, quality, simhash, sketches
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -58,3 +58,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each line of each document costs in tokens."""
+    return attribution.section_tokens(read(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def neighbour_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to a half-changed version and to the next document."""
+    return sketches.neighbour_fingerprints(read(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence text that each document is, and the licences that its lines name."""
+    return licenses.scan(read(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of each document, learnt from all but the held-out ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (~held_out(7)).alias("train"))
+    return katz.scores(docs).select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                    "base_score", "score")

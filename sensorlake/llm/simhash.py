@@ -14,36 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
+from sensorlake.llm.shingles import SEED, shingle_hashes, words_of
 from sensorlake.llm.staging import stage
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-SEED = 42
 #: Bit ranges (shift, width) that get a tree each.
 THIRDS = ((0, 21), (21, 21), (42, 22))
 LEAF = 256
 #: Fingerprints that a shard should hold, how many of them the sample has, and the sample's bound.
 SHARD, SAMPLED, MAX_SAMPLE = 20_000, 64, 200_000
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
-
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """A bit is set if more than half of the shingles' hashes have it; no words give zero."""
-    words = (text or "").encode().translate(_LOWER).split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    k = min(shingle_words, len(words))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends[k - 1:].tolist())], np.uint64)
+    hashes = shingle_hashes(words_of(text), shingle_words)
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
         part = hashes[at:at + (1 << 16)]
