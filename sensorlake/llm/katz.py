@@ -27,7 +27,7 @@ from sensorlake.llm.staging import stage
 
 #: Stand for the start and the end of a text; no word holds a line break.
 START, END = b"\n<", b"\n>"
-BLOCK_TOKENS = 2_500_000
+BLOCK_TOKENS = 2_000_000
 NO_ID = -(1 << 63)
 #: Characters of text for each partition of the count tables, which bounds their size.
 PART_CHARS = 24_000_000
@@ -211,7 +211,7 @@ class Model:
 
 
 SCORES = "doc long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-STEPS = SCORES + ", part long, keys binary, used binary, left binary, docs array<long>, at binary, times binary"
+STEPS = SCORES + ", part long, block long, keys binary, used binary, left binary, docs array<long>, at binary, times binary"
 
 
 def evaluate(rows: pd.DataFrame, model: Model, parts: int) -> pd.DataFrame:
@@ -249,23 +249,29 @@ def evaluate(rows: pd.DataFrame, model: Model, parts: int) -> pd.DataFrame:
         if b > a:
             mine = order[c:d]
             out.append(pd.DataFrame([{
-                "part": part, "keys": pack_keys(block.keys[asked[a:b]]), "used": used[asked[a:b]].tobytes(),
+                "part": part, "block": own["block"], "keys": pack_keys(block.keys[asked[a:b]]), "used": used[asked[a:b]].tobytes(),
                 "left": left[asked[a:b]].tobytes(), "docs": docs[open_at[mine] // len(count)],
                 "at": pack((place[mine] - a).astype(np.int32)), "times": pack(times[mine].astype(np.int32))}]))
     return joined(out, STEPS)
 
 
 def weigh(rows: pd.DataFrame) -> pd.DataFrame:
-    """Backoff weights of one partition's contexts, added up for each document that needs them."""
+    """Backoff weights of one partition's contexts, multiplied out for the documents of each block that asked."""
     asked = [unpack_keys(k) for k in rows["keys"]]
     _, which = np.unique(np.concatenate(asked), return_inverse=True)
     used, left = (np.bincount(which, np.concatenate([np.frombuffer(x) for x in rows[c]])) for c in ("used", "left"))
     weight = np.log10(np.maximum(1 - used, 1e-300) / np.maximum(1 - left, 1e-300))
     starts = np.concatenate([[0], np.cumsum([len(a) for a in asked])[:-1]])
-    score = [weight[which[start + unpack(at, "i4")]] * unpack(times, "i4")
+    score = [(weight[which[start + unpack(at, "i4")]] * unpack(times, "i4")).tobytes()
              for start, at, times in zip(starts, rows["at"], rows["times"])]
+    return pd.DataFrame({"block": rows["block"], "docs": rows["docs"], "weights": score})
+
+
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """What all partitions add to the score of each document of one block."""
     docs, own = np.unique(np.concatenate([np.asarray(d, np.int64) for d in rows["docs"]]), return_inverse=True)
-    return pd.DataFrame({"doc": docs, "score": np.bincount(own, np.concatenate(score), minlength=len(docs))})
+    weights = np.concatenate([np.frombuffer(w) for w in rows["weights"]])
+    return pd.DataFrame({"doc": docs, "score": np.bincount(own, weights, minlength=len(docs))})
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -295,7 +301,8 @@ def scores(docs: DataFrame) -> DataFrame:
         .applyInPandas(lambda block: evaluate(block, model, parts), STEPS)
     steps = stage(evaluated, "scores")
     weights = steps.where(F.col("part").isNotNull()).groupBy("part") \
-        .applyInPandas(weigh, "doc long, score double")
+        .applyInPandas(weigh, "block long, docs array<long>, weights binary") \
+        .groupBy("block").applyInPandas(add_up, "doc long, score double")
     whole = steps.where(F.col("part").isNull()).select(*names(SCORES)).unionByName(weights, allowMissingColumns=True)
     return whole.groupBy("doc").agg(
         F.nullif(F.max("doc_id"), F.lit(NO_ID)).alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
