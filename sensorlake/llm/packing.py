@@ -24,6 +24,8 @@ from sensorlake.llm.tokens import encoder, read_tokenizer
 
 CAPACITY = 4096
 END_ID = 1
+#: Pieces handed to Spark at a time.
+BATCH_PIECES = 1000
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -33,18 +35,21 @@ def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end
     counts as empty and gives one piece that holds the end id alone.  Repeated rows and null ids
     pass through as rows of their own; other columns of ``docs`` are ignored.
     """
+    columns = ["doc_id", "piece", "start", "length", "ids"]
     tokenizer_json, end = read_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_json).ids
+        encode, out = encoder(tokenizer_json).ids, []
         for batch in batches:
-            out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+                    if len(out) == BATCH_PIECES:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
+        yield pd.DataFrame(out, columns=columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(F.col("doc_id"), F.col("text")).mapInPandas(

@@ -53,16 +53,16 @@ class Model:
     scale: np.ndarray
     prior: float
 
-    def score(self, column: str) -> Column:
-        """Probability that a text with these features is good."""
+    def score(self, text: str) -> Column:
+        """Probability that the text in a column is good."""
         weights, mean, scale = self.weights, self.mean, self.scale
 
         @F.pandas_udf("double")
-        def scored(rows: pd.Series) -> pd.Series:
-            x = (np.vstack(rows) - mean) / scale
+        def scored(texts: pd.Series) -> pd.Series:
+            x = (np.reshape([features(t or "") for t in texts], (-1, FEATURES)) - mean) / scale
             return pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -500, 500))))
 
-        return scored(F.col(column))
+        return scored(F.col(text))
 
 
 def _totals(rows: DataFrame, measure, size: int) -> np.ndarray:
@@ -150,4 +150,4 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
 
 def with_score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """``docs`` with the model's probability that each whole text is good; a null text counts as empty."""
-    return with_features(docs, name).withColumn(name, model.score(name))
+    return docs.withColumn(name, model.score("text"))

@@ -19,17 +19,17 @@ PIECES = regex.compile(r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N
 #: Characters that Python and the tokenizer see differently (separators U+001C to
 #: U+001F, capital I with dot) and the start of special tokens: such texts take the plain way.
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "İ", "<|")
-#: Entries a cache may hold before it starts afresh; bounds a worker's memory.
-CACHE_ENTRIES = 600_000
+#: Entries the caches may hold before they start afresh; they bound a worker's memory.
+CACHED_PIECES, CACHED_CHUNKS = 500_000, 150_000
 
 
 class _Cache(dict):
-    def __init__(self, make):
+    def __init__(self, make, entries: int):
         super().__init__()
-        self.make = make
+        self.make, self.entries = make, entries
 
     def __missing__(self, key):
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= self.entries:
             self.clear()
         value = self[key] = self.make(key)
         return value
@@ -40,9 +40,9 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.pieces = _Cache(self._encode)
-        self.chunks = _Cache(self._chunk)
-        self.chunk_spans = _Cache(self._spans)
+        self.pieces = _Cache(self._encode, CACHED_PIECES)
+        self.chunks = _Cache(self._chunk, CACHED_CHUNKS)
+        self.chunk_spans = _Cache(self._spans, CACHED_CHUNKS)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
