@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from sensorlake.llm import attribution, decontamination, katz, licenses, packing, quality, simhash, sketches
 
 
+#: Rows that Spark hands to Python at a time.  Its default suits numbers; whole texts take far more memory.
+TEXTS_PER_BATCH = 1000
+
+
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A table of the folder.  Sets how many of its texts go to Python at a time for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 

@@ -20,7 +20,7 @@ PIECES = regex.compile(r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N
 #: U+001F, capital I with dot) and the start of special tokens: such texts take the plain way.
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "İ", "<|")
 #: Entries the caches may hold before they start afresh; they bound a worker's memory.
-CACHED_PIECES, CACHED_CHUNKS = 500_000, 150_000
+CACHED_PIECES, CACHED_CHUNKS = 600_000, 600_000
 
 
 class _Cache(dict):
