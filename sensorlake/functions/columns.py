@@ -23,6 +23,11 @@ GOLD_COLS = SILVER_COLS + ["status"]
 LABELS = ["damaged", "healthy"]
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space of any kind: tabs, line breaks and no-break spaces too."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def sum_of(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, cols)
 

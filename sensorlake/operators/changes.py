@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import trimmed
+
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is true; a null condition keeps the row."""
@@ -37,7 +39,7 @@ def latest_changes(changes: DataFrame, key: str, order: str, op: str, value_cols
     the aggregate keeps fixed-width buffers, runs as a hash aggregate and
     combines map-side, with no sort.
     """
-    norm = F.lower(F.trim(F.col(op)))
+    norm = F.lower(trimmed(F.col(op)))
     code = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(OPS))):
         code = F.when(norm == name, F.lit(i)).otherwise(code)

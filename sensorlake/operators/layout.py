@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from sensorlake.config import checkpoint_root
 from sensorlake.sources import files
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -26,13 +28,22 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
 
 
 def sized_write(df: DataFrame, target: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Write ``df`` with at most ``max_rows_per_file`` rows per file and few files.
+    """Write ``df`` to ``ceil(rows / max_rows_per_file)`` files of at most ``max_rows_per_file`` rows.
 
-    Counting first fixes the number of output tasks at ``ceil(rows / max)``;
-    ``maxRecordsPerFile`` guarantees the per-file bound regardless.
+    Rows are numbered across the cluster (a count for each partition, then its offset) and each run of
+    ``max_rows_per_file`` numbers goes to one task, so all files but the last are full.  The numbered rows
+    are checkpointed: a retried task must not number them differently.
     """
-    rows = df.count()
-    n = max(1, math.ceil(rows / max_rows_per_file))
-    (df.repartition(n).write.mode("errorifexists").option("maxRecordsPerFile", str(max_rows_per_file))
+    checkpoint_root(df.sparkSession)
+    part, number = F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id")
+    rows = df.select("*", part, number).checkpoint()
+    sizes = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    index = F.col("__before") + F.col("__id").bitwiseAND((1 << 33) - 1)
+    files_needed = max(1, math.ceil((sizes.agg(F.sum("__n")).first()[0] or 0) / max_rows_per_file))
+    # One small row for each partition: their number is set by the cluster's splits, not by the rows.
+    grouped = rows.join(F.broadcast(offsets), "__part").repartition(files_needed, F.floor(index / max_rows_per_file))
+    (grouped.select(*df.columns).write.mode("errorifexists").option("maxRecordsPerFile", str(max_rows_per_file))
      .parquet(target))
     return df.sparkSession.read.parquet(target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.columns import AN_COLS, LABELS, all_not_null
+from sensorlake.functions.columns import AN_COLS, LABELS, all_not_null, trimmed
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -36,7 +36,7 @@ def silver_clean(bronze: DataFrame, key: str = "ID", rescued: str = "_rescued_da
 
 def normalized_status(col: str = "status") -> Column:
     """Status trimmed and lower-cased; anything but damaged/healthy becomes null."""
-    s = F.lower(F.trim(F.col(col)))
+    s = F.lower(trimmed(F.col(col)))
     return F.when(s.isin(*LABELS), s)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,10 @@ def _mtime_micros(paths: pd.Series) -> pd.Series:
     return pd.Series([local_mtime_micros(p) for p in paths], dtype="Int64")
 
 
+#: Age limit of file streams, whose default skips files that arrive a week behind the newest.
+ANY_AGE = "36500d"
+
+
 def ntz_from_micros(micros: Column) -> Column:
     """A time without zone from microseconds since the epoch, independent of the session zone."""
     seconds = micros.cast("decimal(24,6)") / F.lit(1_000_000)
@@ -48,8 +53,11 @@ def precise_mtime(path: Column, coarse: Column) -> Column:
 
 def relative_path(path: Column, root: str) -> Column:
     """``path`` relative to ``root`` (both as URIs or plain paths)."""
-    base = os.path.abspath(root.removeprefix("file:")).rstrip("/") + "/"
-    plain = F.regexp_replace(path, r"^file:(//)?", "")
+    if "://" in root and not root.startswith("file:"):
+        base, plain = root.rstrip("/") + "/", path
+    else:
+        base = os.path.abspath(re.sub(r"^file:(//(?=/))?", "", root)).rstrip("/") + "/"
+        plain = F.regexp_replace(path, r"^file:(//)?", "")
     return F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 30)).otherwise(plain)
 
 

@@ -14,7 +14,7 @@ STATUS_SCHEMA = "id bigint, status string"
 
 def _status_stream(spark: SparkSession, folder: str, root: str | None, max_files: int | None) -> DataFrame:
     reader = (spark.readStream.schema(STATUS_SCHEMA).option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.parquet"))
+              .option("pathGlobFilter", "*.parquet").option("maxFileAge", files.ANY_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     df = reader.parquet(folder)

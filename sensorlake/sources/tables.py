@@ -9,11 +9,12 @@ use the file source on the same location.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.sources import fs
+from sensorlake.sources import files, fs
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,7 +40,7 @@ def stream_path(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     A location that is a single file is streamed through its folder with a
     glob filter on its name, so new sibling files are not picked up.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", files.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.is_file(spark, path):
@@ -67,12 +68,17 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
 
 
-def _registered_at(spark: SparkSession, database: str, table: str) -> str | None:
-    """Location (plus glob filter) of an existing table, or None when it does not exist."""
+def _registered_at(spark: SparkSession, database: str, table: str) -> tuple[str, str | None] | None:
+    """Location and file name filter of an existing table, or None when it does not exist."""
     if not spark.catalog.tableExists(f"{database}.{table}"):
         return None
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()}
-    return f"{info.get('Location', '')}|{info.get('Storage Properties', '')}"
+    name = re.search(r"pathGlobFilter=([^,\]]+)", info.get("Storage Properties") or "", re.IGNORECASE)
+    return _plain(info.get("Location") or ""), name[1] if name else None
+
+
+def _plain(location: str) -> str:
+    return re.sub(r"^file:(//(?=/))?", "", location).rstrip("/")
 
 
 def register_external(spark: SparkSession, database: str, table: str, location: str,
@@ -92,9 +98,9 @@ def register_external(spark: SparkSession, database: str, table: str, location:
     before = _registered_at(spark, database, table)
     spark.sql(ddl)
     if before is not None:
-        wanted = fs.parent(location) if fs.is_file(spark, location) else location
-        if wanted.removeprefix("file:") not in before.removeprefix("file:") or \
-                (fs.is_file(spark, location) and fs.name(location) not in before):
+        one_file = fs.is_file(spark, location)
+        wanted = (_plain(fs.parent(location)), fs.name(location)) if one_file else (_plain(location), None)
+        if before != wanted:
             if spark.catalog.getTable(f"{database}.{table}").tableType == "EXTERNAL":
                 spark.sql(f"DROP TABLE `{database}`.`{table}`")
                 spark.sql(ddl)

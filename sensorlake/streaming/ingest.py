@@ -9,10 +9,10 @@
   (see :mod:`sensorlake.sources.landing`) and written to its own load folder
   ``_load=<batch id>``, overwritten if the batch is replayed, so a write is
   idempotent per batch.  Rows carry ``_source_file``.
-* Before parsing, keys that a batch carries on most of its lines and the
-  schema lacks are added as columns (the saved schema is widened, never
-  narrowed or retyped), so their values are never rescued; older loads read
-  them as null through Parquet schema merging.
+* A key of the declared reading schema becomes a column with the first file
+  that holds it, however rare it is; the saved schema is widened, never narrowed.
+  Every other key is rescued.  So rows depend neither on the sample nor on how
+  files are grouped; older loads read later columns as null.
 * A load record per file (rows, rescued rows, modification time) is written
   next to the table for auditing.
 """
@@ -30,14 +30,6 @@ from sensorlake.sources import files, landing, schema_store
 
 SOURCE_FILE = "_source_file"
 LOADS_SCHEMA = "load_id bigint, file_name string, arrived_at timestamp_ntz, rows bigint, rescued_rows bigint"
-#: An inferred key becomes a column when at least this share of the sampled object lines carry it;
-#: rarer keys (stray or misspelled ones) stay in the rescue column.
-INFER_MIN_SHARE = 0.1
-#: A new key becomes a column when at least this share of a batch's object lines carry it ...
-EVOLVE_MIN_SHARE = 0.5
-#: ... and at least this many lines do.
-EVOLVE_MIN_LINES = 2
-
 
 def list_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     return files.inventory(spark, landing_dir, glob)
@@ -54,83 +46,57 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
 
 
-def ensure_schema(spark: SparkSession, landing_dir: str, schema_location: str, sample_files: int = 10,
-                  hints: dict[str, str] | None = None, glob: str = "*.json") -> list[tuple[str, str]]:
-    """The saved schema, inferring and saving it from a file sample on first use."""
+def ensure_schema(spark: SparkSession, landing_dir: str, schema_location: str, declared: list[tuple[str, str]],
+                  sample_files: int = 10, glob: str = "*.json") -> list[tuple[str, str]]:
+    """The saved schema; on first use, the declared fields that a sample of files holds."""
     saved = schema_store.load(spark, schema_location)
     if saved is None:
-        sample = read_lines(spark, earliest_files(spark, landing_dir, sample_files, glob)).cache()
-        objects = sample.where(landing.json_object(F.col("line")).isNotNull()).count()
-        inferred = landing.infer_fields(sample, hints or {"TIMESTAMP": "timestamp_ntz"})
-        columns = inferred.where(F.col("lines") >= F.lit(INFER_MIN_SHARE * objects))
-        saved = schema_store.save(columns, schema_location)
-        sample.unpersist()
+        sample = read_lines(spark, earliest_files(spark, landing_dir, sample_files, glob))
+        inferred = landing.infer_fields(sample, dict(declared))
+        saved = schema_store.save(inferred.where(F.col("column_name").isin([n for n, _ in declared])), schema_location)
     return schema_store.fields_of(saved)
 
 
-def ordered_fields(fields: list[tuple[str, str]], preferred: list[str]) -> list[tuple[str, str]]:
-    """Schema fields in a preferred column order, unknown ones after in name order."""
-    rank = {n: i for i, n in enumerate(preferred)}
-    return sorted(fields, key=lambda f: (rank.get(f[0], len(rank)), f[0]))
-
+def in_order(fields: list[tuple[str, str]], declared: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The declared fields that ``fields`` names, in declared order and with declared types."""
+    names = {n for n, _ in fields}
+    return [f for f in declared if f[0] in names]
 
-def new_columns(batch: DataFrame, fields: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Keys carried by most object lines of the batch that the schema lacks (in any case).
 
-    The type is the most frequent JSON type of the key's non-null values
-    (ties to the wider type); integers widen to double, as sensor values do.
-    One job: per-(key, type) line counts and the object-line count together.
-    """
-    known = [n.lower() for n, _ in fields]
-    kv = landing.key_values(batch, keep=["__lid"]) \
-        .where(~F.lower(F.col("key")).isin(*known) & ~F.col("key").startswith("_"))
-    per_type = kv.groupBy("key", "json_type").agg(F.count(F.lit(1)).alias("n"))
-    objects = batch.where(landing.json_object(F.col("line")).isNotNull()) \
-        .agg(F.count(F.lit(1)).alias("n")).select(F.lit(None).cast("string").alias("key"),
-                                                  F.lit(None).cast("string").alias("json_type"), "n")
-    rows = per_type.unionByName(objects).collect()
-    total = next((r["n"] for r in rows if r["key"] is None), 0)
-    if total == 0:
+def new_columns(lines: DataFrame, fields: list[tuple[str, str]], declared: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Declared fields that the schema lacks and at least one line holds, spelled exactly so."""
+    names = {n for n, _ in fields}
+    missing = [f for f in declared if f[0] not in names]
+    if not missing:
         return []
-    lines: dict[str, int] = {}
-    types: dict[str, list] = {}
-    for r in rows:
-        if r["key"] is None:
-            continue
-        lines[r["key"]] = lines.get(r["key"], 0) + r["n"]
-        if r["json_type"] != "null":
-            types.setdefault(r["key"], []).append((r["n"], landing.TYPE_WIDTH.get(r["json_type"], 0), r["json_type"]))
-    out = []
-    for k in sorted(lines):
-        if lines[k] >= EVOLVE_MIN_LINES and lines[k] >= EVOLVE_MIN_SHARE * total:
-            jt = max(types[k])[2] if k in types else "string"
-            out.append((k, "double" if jt == "bigint" else jt))
-    return out
+    keys = F.map_keys(landing.json_object(F.col("line")))
+    found = lines.select(keys.alias("keys")).agg(
+        *[F.coalesce(F.max(F.array_contains("keys", n)), F.lit(False)).alias(f"c{i}") for i, (n, _) in enumerate(missing)]).first()
+    return [f for f, held in zip(missing, found) if held]
 
 
 class BronzeWriter:
     """The per-micro-batch body of the ingest (a ``foreachBatch`` function)."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, table: str, schema_location: str,
-                 column_order: list[str], evolve: bool = True):
+                 declared: list[tuple[str, str]]):
         self.spark, self.landing_dir, self.table = spark, landing_dir, table
-        self.schema_location, self.column_order, self.evolve = schema_location, column_order, evolve
+        self.schema_location, self.declared = schema_location, declared
         # The saved schema is read once per query start; this writer is its only widener meanwhile.
         self.fields = schema_store.fields_of(schema_store.load(spark, schema_location))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         fields = list(self.fields)
-        batch = batch.withColumn("__lid", F.monotonically_increasing_id()).persist()
+        batch = batch.persist()
         try:
             lines = batch.where(landing.non_empty())
-            if self.evolve:
-                added = new_columns(lines, fields)
-                if added:
-                    schema_store.add_fields(spark, self.schema_location, added)
-                    fields = fields + added
-                    self.fields = fields
-            fields = ordered_fields(fields, self.column_order)
+            added = new_columns(lines, fields, self.declared)
+            if added:
+                schema_store.add_fields(spark, self.schema_location, added)
+                fields = fields + added
+                self.fields = fields
+            fields = in_order(fields, self.declared)
             parsed = landing.parse_frame(batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne")),
                                          fields, keep=["__path", "__mtime", "__ne"])
             parsed = parsed.withColumn(SOURCE_FILE, files.relative_path(F.col("__path"), self.landing_dir)).persist()
@@ -155,22 +121,23 @@ class BronzeWriter:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, schema_location: str,
-                 column_order: list[str] | None = None, max_files_per_trigger: int = 1,
-                 trigger: dict | None = None, evolve: bool = True, glob: str = "*.json",
+                 declared: list[tuple[str, str]] = landing.READING_FIELDS, max_files_per_trigger: int = 1,
+                 trigger: dict | None = None, glob: str = "*.json",
                  query_name: str | None = None) -> StreamingQuery:
     """Start the bronze ingest; returns the running query (stop it, or await it for ``availableNow``).
 
     The default trigger is a 10-second processing-time trigger; pass
-    ``{"availableNow": True}`` to drain pending files and stop.
+    ``{"availableNow": True}`` to drain pending files and stop.  Only keys in ``declared``
+    become columns, with the type given there; every other key is rescued.
     """
-    fields = ensure_schema(spark, landing_dir, schema_location, glob=glob)
-    order = column_order or [n for n, _ in fields]
+    ensure_schema(spark, landing_dir, schema_location, declared, glob=glob)
     src = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", glob).option("maxFilesPerTrigger", str(max_files_per_trigger))
+           .option("maxFileAge", files.ANY_AGE)
            .load(landing_dir)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("__path"),
                    F.col("_metadata.file_modification_time").alias("__mtime")))
-    writer = BronzeWriter(spark, landing_dir, table, schema_location, order, evolve)
+    writer = BronzeWriter(spark, landing_dir, table, schema_location, declared)
     w = (src.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"processingTime": "10 seconds"})))
     if query_name:
@@ -178,9 +145,10 @@ def start_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     return w.start()
 
 
-def read_bronze(spark: SparkSession, table: str) -> DataFrame:
-    """The bronze table with all load folders, older loads reading new columns as null."""
-    return spark.read.option("mergeSchema", "true").parquet(table).drop("_load")
+def read_bronze(spark: SparkSession, table: str, declared: list[tuple[str, str]] = landing.READING_FIELDS) -> DataFrame:
+    """The bronze table with all load folders; a column that a load, or every load, lacks is null."""
+    schema = landing.struct_type([*declared, (landing.RESCUE_COL, "string"), (SOURCE_FILE, "string")])
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
 
 
 def read_loads(spark: SparkSession, table: str) -> DataFrame:

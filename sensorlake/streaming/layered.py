@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import quality, refine
-from sensorlake.sources import landing, status
+from sensorlake.sources import files, status
 from sensorlake.streaming import ingest
 from sensorlake.streaming import refine as srefine
 
-BRONZE_ORDER = [n for n, _ in landing.READING_FIELDS]
 
 
 def silver_expectations() -> list[quality.Rule]:
@@ -46,9 +45,9 @@ def refresh(spark: SparkSession, landing_dir: str, status_dir: str, root: str,
     p = paths(root)
     ck = p["_checkpoints"]
     _run(ingest.start_ingest(spark, landing_dir, p["bronze"], os.path.join(ck, "bronze"), p["_schema"],
-                             BRONZE_ORDER, trigger={"availableNow": True}))
+                             trigger={"availableNow": True}))
     bronze_schema = ingest.read_bronze(spark, p["bronze"]).schema
-    bronze_stream = (spark.readStream.schema(bronze_schema).option("recursiveFileLookup", "true")
+    bronze_stream = (spark.readStream.schema(bronze_schema).option("maxFileAge", files.ANY_AGE).option("recursiveFileLookup", "true")
                      .option("pathGlobFilter", "*.parquet").parquet(p["bronze"]))
     writer = srefine.ExpectationWriter(silver_expectations(), "turbine_bronze", p["silver"], p["silver_quality"],
                                        transform=lambda df: refine.drop_columns(df, "TORQUE"))
@@ -56,7 +55,7 @@ def refresh(spark: SparkSession, landing_dir: str, status_dir: str, root: str,
          .trigger(availableNow=True).start())
     status.copy_new_files(spark, status_dir, p["status"], os.path.join(ck, "status"), status_root)
     silver_schema = srefine.read_batches(spark, p["silver"]).schema
-    silver_stream = (spark.readStream.schema(silver_schema).option("recursiveFileLookup", "true")
+    silver_stream = (spark.readStream.schema(silver_schema).option("maxFileAge", files.ANY_AGE).option("recursiveFileLookup", "true")
                      .option("pathGlobFilter", "*.parquet").parquet(p["silver"]))
     _run(srefine.start_gold(silver_stream, lambda: spark.read.parquet(p["status"]), p["gold"],
                             os.path.join(ck, "gold")))

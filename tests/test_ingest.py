@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.sources import files
 from sensorlake.streaming import ingest
 
-ORDER = ["reading_id", "ID", "AN3"]
+DECLARED = [("reading_id", "bigint"), ("ID", "bigint"), ("AN3", "double"), ("TEMP", "double")]
 
 
 def write(path, lines, mtime_us):
@@ -20,7 +20,7 @@ def write(path, lines, mtime_us):
 
 def run(spark, landing, work):
     q = ingest.start_ingest(spark, landing, os.path.join(work, "bronze"), os.path.join(work, "ck"),
-                            os.path.join(work, "schema"), ORDER, trigger={"availableNow": True})
+                            os.path.join(work, "schema"), DECLARED, trigger={"availableNow": True})
     q.awaitTermination()
     assert not q.isActive
 
@@ -35,7 +35,7 @@ def test_ingest_restart_evolution_and_audit(spark):
     write(os.path.join(landing, "2020/03/02/b.json"),
           ['{"reading_id":3,"ID":8,"AN3":"bad"}', '', '{"reading_id":4,"id":8,"AN3":1}', '[1,2]'], t0 + 10_000_010)
     run(spark, landing, work)
-    bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"))
+    bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"), DECLARED)
     assert bronze.count() == 5
     run(spark, landing, work)
     assert ingest.read_bronze(spark, os.path.join(work, "bronze")).count() == 5
@@ -44,7 +44,7 @@ def test_ingest_restart_evolution_and_audit(spark):
           ['{"reading_id":5,"ID":9,"AN3":0.25,"TEMP":40.5}', '{"reading_id":6,"ID":9,"AN3":0.75,"TEMP":41}'], t0 + 20_000_000)
     write(os.path.join(landing, "2020/03/03/empty.json"), [''], t0 + 30_000_000)
     run(spark, landing, work)
-    bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"))
+    bronze = ingest.read_bronze(spark, os.path.join(work, "bronze"), DECLARED)
     rows = {r["reading_id"]: r for r in bronze.collect() if r["reading_id"] is not None}
     assert set(rows) == {1, 2, 3, 4, 5, 6}
     assert rows[5]["TEMP"] == 40.5 and rows[6]["TEMP"] == 41.0 and rows[1]["TEMP"] is None
@@ -64,6 +64,32 @@ def test_ingest_restart_evolution_and_audit(spark):
     assert str(inv["2020/03/02/b.json"]["modification_time"]).endswith(":10.000010")
 
 
+def test_late_files_arrive_and_grouping_changes_nothing(spark):
+    base = tempfile.mkdtemp(prefix="ingest-late-")
+    landing_dir, t0 = os.path.join(base, "landing"), 1_590_000_000_000_000
+    # Made-up readings: a stray key on every line, and a declared key that one line of the last file has.
+    write(os.path.join(landing_dir, "a.json"), ['{"reading_id":1,"ID":7,"NOTE":"x"}', '{"reading_id":2,"ID":7,"NOTE":"y"}'], t0)
+    write(os.path.join(landing_dir, "b.json"), ['{"reading_id":3,"ID":7,"AN3":1}'], t0 + 1_000_000)
+
+    def drain(work, files_at_once):
+        ingest.start_ingest(spark, landing_dir, os.path.join(work, "bronze"), os.path.join(work, "ck"), os.path.join(work, "schema"),
+                            DECLARED, files_at_once, {"availableNow": True}).awaitTermination()
+        return sorted(map(str, ingest.read_bronze(spark, os.path.join(work, "bronze"), DECLARED).collect()))
+
+    assert len(drain(os.path.join(base, "one"), 1)) == 3
+    month = 30 * 86_400 * 1_000_000
+    write(os.path.join(landing_dir, "late.json"), ['{"reading_id":4,"ID":8,"TEMP":40}', '{"reading_id":5,"ID":8}'], t0 - month)
+    one = drain(os.path.join(base, "one"), 1)
+    assert len(one) == 5 and any("TEMP=40.0" in r for r in one) and sum("NOTE" in r for r in one) == 2
+    assert one == drain(os.path.join(base, "all"), 1000)
+
+
+def test_names_are_relative_to_any_kind_of_root(spark):
+    for root, path in (("s3a://b/in/", "s3a://b/in/x/1.json"), ("hdfs://n:1/in", "hdfs://n:1/in/x/1.json"),
+                       ("file:///d/in", "file:/d/in/x/1.json"), ("/d/in", "file:///d/in/x/1.json")):
+        assert spark.range(1).select(files.relative_path(F.lit(path), root)).first()[0] == "x/1.json"
+
+
 def test_layered_refresh_counts_and_rerun(spark):
     import pyarrow as pa
     import pyarrow.parquet as pq

@@ -20,6 +20,12 @@ CASES = [
     ('{"ID":5,"AN3":', None, None, "corrupt"),
     ('{"ID":7,"ID":8}', None, None, "corrupt"),
     ('[1,2]', None, None, "corrupt"),
+    ('{"ID":1}{"ID":2}', None, None, "corrupt"),
+    ('{"ID":1} x', None, None, "corrupt"),
+    ('{"ID":1},{"ID":2}', None, None, "corrupt"),
+    ('{"ID":1}]', None, None, "corrupt"),
+    ('{"ID":5.0000000001}', None, None, {"ID": 5.0000000001}),
+    (' {"ID":5.000000000000} ', 5, None, None),
     ('{"ID":11,"NOTE":"\\u00e9t\\u00e9 日本"}', 11, None, {"NOTE": "été 日本"}),
 ]
 
@@ -58,3 +64,10 @@ def test_inference_merges_spellings_and_prefers_wider_type(spark):
     got = {r["column_name"]: (r["data_type"], r["lines"])
            for r in landing.infer_fields(df, {"T": "timestamp_ntz"}).collect()}
     assert got == {"ID": ("bigint", 4), "V": ("double", 2), "N": ("string", 1), "T": ("timestamp_ntz", 1)}
+
+
+def test_timestamp_text_must_end_where_the_pattern_does(spark):
+    texts = ["2020-03-01 00:00:00", "2020-03-01T00:00:00.5", "2020-03-01 00:00:00\n", "2020-03-01T00:00:00\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").orderBy("n")
+    got = [r[0] is not None for r in df.select(landing.timestamp_text(df.t)).collect()]
+    assert got == [True, True, False, False]
