@@ -42,7 +42,8 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.pieces = _Cache(self._encode, CACHED_PIECES)
         self.chunks = _Cache(self._chunk, CACHED_CHUNKS)
-        self.chunk_spans = _Cache(self._spans, CACHED_CHUNKS)
+        self.piece_spans = _Cache(self._spans, CACHED_PIECES)
+        self.chunk_spans = _Cache(self._chunk_spans, CACHED_CHUNKS)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -55,6 +56,12 @@ class ChunkEncoder:
         offsets = self.tokenizer.encode(chunk, add_special_tokens=False).offsets
         return np.array(offsets, np.int64).reshape(-1, 2)
 
+    def _chunk_spans(self, chunk: str) -> np.ndarray:
+        if not unicodedata.is_normalized("NFC", chunk):
+            return self._spans(chunk)
+        found = [(m.start(), m.group()) for m in PIECES.finditer(chunk)]
+        return np.concatenate([self.piece_spans[p.lower() if p.isascii() else p] + at for at, p in found])
+
     def ids(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit numbers."""
         if any(c in text for c in UNUSUAL):
