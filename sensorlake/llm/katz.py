@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -49,13 +50,14 @@ def joined(frames: list[pd.DataFrame], schema: str) -> pd.DataFrame:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes by significance, so that the empty high ones of small numbers compress away."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed bytes by significance, so that the empty high ones of small numbers vanish."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -222,9 +224,10 @@ def evaluate(rows: pd.DataFrame, model: Model, parts: int) -> pd.DataFrame:
     piece, at, _, first, which = block.pairs()
     answers = {kind: rows[rows["kind"] == kind].sort_values("part") for kind in ("words", "pairs")}
     count = np.concatenate([unpack(v, "u4") for v in answers["words"]["values"]]).astype(np.int64)
-    pair = np.concatenate([unpack(v, "u4") for v in answers["pairs"]["values"]]).astype(np.int64)
-    owned = np.concatenate([np.unpackbits(np.frombuffer(o, np.uint8), count=len(v) // 4)
-                            for o, v in zip(answers["pairs"]["owned"], answers["pairs"]["values"])]).astype(bool)
+    totals = [unpack(v, "u4") for v in answers["pairs"]["values"]]
+    pair = np.concatenate(totals).astype(np.int64)
+    owned = np.concatenate([np.unpackbits(np.frombuffer(o, np.uint8), count=len(t))
+                            for o, t in zip(answers["pairs"]["owned"], totals)]).astype(bool)
     context = np.where(block.keys == np.uint64(xxhash.xxh64_intdigest(START)), model.texts, count)
     word, before = block.words[at], block.words[at - 1]
     single = model.unigram(count)
@@ -249,8 +252,8 @@ def evaluate(rows: pd.DataFrame, model: Model, parts: int) -> pd.DataFrame:
         if b > a:
             mine = order[c:d]
             out.append(pd.DataFrame([{
-                "part": part, "block": own["block"], "keys": pack_keys(block.keys[asked[a:b]]), "used": used[asked[a:b]].tobytes(),
-                "left": left[asked[a:b]].tobytes(), "docs": docs[open_at[mine] // len(count)],
+                "part": part, "block": own["block"], "keys": pack_keys(block.keys[asked[a:b]]), "used": pack(used[asked[a:b]]),
+                "left": pack(left[asked[a:b]]), "docs": docs[open_at[mine] // len(count)],
                 "at": pack((place[mine] - a).astype(np.int32)), "times": pack(times[mine].astype(np.int32))}]))
     return joined(out, STEPS)
 
@@ -259,7 +262,7 @@ def weigh(rows: pd.DataFrame) -> pd.DataFrame:
     """Backoff weights of one partition's contexts, multiplied out for the documents of each block that asked."""
     asked = [unpack_keys(k) for k in rows["keys"]]
     _, which = np.unique(np.concatenate(asked), return_inverse=True)
-    used, left = (np.bincount(which, np.concatenate([np.frombuffer(x) for x in rows[c]])) for c in ("used", "left"))
+    used, left = (np.bincount(which, np.concatenate([unpack(x, "f8") for x in rows[c]])) for c in ("used", "left"))
     weight = np.log10(np.maximum(1 - used, 1e-300) / np.maximum(1 - left, 1e-300))
     starts = np.concatenate([[0], np.cumsum([len(a) for a in asked])[:-1]])
     score = [(weight[which[start + unpack(at, "i4")]] * unpack(times, "i4")).tobytes()
