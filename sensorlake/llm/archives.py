@@ -16,12 +16,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.staging import stage
+
 #: Payloads from this size on are stored once; further copies refer to the first.
 LEAST_SHARED_BYTES = 100
 #: Payload bytes of one archive file, on average.
 FILE_BYTES = 32_000_000
 #: Payload bytes handed to Spark at a time.
 BATCH_BYTES = 8_000_000
+#: Level of the archives' compression.  Higher ones take several times the CPU for files a tenth smaller.
+GZIP_LEVEL = "BEST_SPEED"
 REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 ARC_COLUMNS = "record_id string, uri string, date string, ip string, mime string, type string, headers binary, " \
@@ -122,10 +126,12 @@ def write_warc(records: DataFrame, path: str, order: Column) -> None:
     """
     records = records.withColumn("_order", order)
     key = F.struct(F.col("_order").isNull().alias("last"), "_order", "record_id")
-    first = records.groupBy("digest").agg(F.min(key)["record_id"].alias("first"), F.count(F.lit(1)).alias("copies"),
-                                          F.max("payload_bytes").alias("size"))
-    first = first.where((F.col("copies") > 1) & (F.col("size") >= LEAST_SHARED_BYTES)).select("digest", "first")
-    n, size = records.agg(F.count(F.lit(1)), F.sum("payload_bytes")).first()
+    # Stored, so that the archives are parsed once for it and once to be converted.
+    payloads = stage(records.groupBy("digest").agg(
+        F.min(key)["record_id"].alias("first"), F.count(F.lit(1)).alias("copies"), F.max("payload_bytes").alias("size")), "payloads")
+    first = payloads.where((F.col("copies") > 1) & (F.col("size") >= LEAST_SHARED_BYTES)).select("digest", "first")
+    n, size = payloads.agg(F.sum("copies"), F.sum(F.col("copies") * F.col("size"))).first()
+    n, size = n or 0, size or 0
     joined = records.join(first, "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("record_id"), F.lit(False))
     block = F.when(revisit, F.col("headers")).otherwise(F.concat("headers", "payload"))
@@ -144,5 +150,5 @@ def write_warc(records: DataFrame, path: str, order: Column) -> None:
         F.concat(F.lit("Content-Length: "), F.octet_length(block)), F.lit("\r\n"))
     # Every WARC record ends with two line breaks, which is what the writer puts between rows.
     joined.select(F.concat(head.cast("binary"), block).cast("string").alias("value")).write \
-        .option("lineSep", "\r\n\r\n").option("compression", "gzip") \
-        .option("maxRecordsPerFile", max(1, FILE_BYTES * n // max(size or 0, 1))).text(path)
+        .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", GZIP_LEVEL) \
+        .option("maxRecordsPerFile", max(1, FILE_BYTES * n // max(size, 1))).text(path)
