@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import config
-from sensorlake.functions.columns import READING_IMAGE_COLS
+from sensorlake.functions.columns import GOLD_COLS, READING_IMAGE_COLS
 from sensorlake.operators import changes, refine
-from sensorlake.plans.readings import gold, readings, write_table
+from sensorlake.plans.readings import gold, readings, status, write_table
 from sensorlake.sources.tables import clone_table as copy_table
 from sensorlake.sources.tables import read_table
 
@@ -75,3 +75,17 @@ def gold_cutoff_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     v0 = write_table(gold(spark, tables_dir), os.path.join(root, "v0"))
     v1 = changes.delete_where(v0, F.col("TIMESTAMP") < _ts(GOLD_CUTOFF))
     return write_table(v1, os.path.join(root, "v1"))
+
+
+def gold_corrections_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write gold, then a new version with the correction feed applied; v0 stays readable.
+
+    A corrected reading gets the label of its new turbine, and leaves gold when it has none.
+    """
+    root = config.job_dir(spark, "gold_refresh")
+    v0 = write_table(refine.dedup_readings(gold(spark, tables_dir)), os.path.join(root, "v0"))
+    corrected = changes.merge_upsert(v0, corrections(spark, tables_dir), KEY, VALUES).where(refine.key_present())
+    # Gold holds only rows with nothing rescued, and so do corrections.
+    labelled = refine.attach_status(corrected.withColumn("_rescued_data", F.lit(None).cast("string")),
+                                    refine.labels_one_per_id(status(spark, tables_dir)))
+    return write_table(labelled.select(*GOLD_COLS), os.path.join(root, "v1"))

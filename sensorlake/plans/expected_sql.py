@@ -346,7 +346,66 @@ SELECT tf.doc_id, tf.term, tf.tf, df.df, ln((n.n + 1.0) / (df.df + 1.0)) AS idf,
        tf.tf * ln((n.n + 1.0) / (df.df + 1.0)) AS tfidf
 FROM tf JOIN df ON tf.term = df.term, n"""
 
+_FORECASTS_CTE = f"""labelled AS ({STATUS_NORMALIZE}),
+counted AS (
+  SELECT DISTINCT reading_id, model_version, ID, CAST("TIMESTAMP" AS DATE) AS day,
+         CAST(lower(trim(status_forecast)) = 'damaged' AS INTEGER) AS damaged
+  FROM status_forecasts
+  WHERE ID IS NOT NULL AND "TIMESTAMP" IS NOT NULL AND lower(trim(status_forecast)) IN ('damaged', 'healthy'))"""
+
+MODEL_DRIFT_REPORT = f"""
+WITH {_FORECASTS_CTE}
+SELECT model_version, c.ID, day, any_value(l.status) AS status, CAST(count(*) AS BIGINT) AS forecasts,
+       avg(damaged) AS damaged_share,
+       avg(CASE WHEN l.status IS NOT NULL THEN CAST((damaged = 1) <> (l.status = 'damaged') AS INTEGER) END) AS wrong_share
+FROM counted c LEFT JOIN labelled l ON c.ID = l.id GROUP BY model_version, c.ID, day"""
+
+MAINTENANCE_WORKLIST = f"""
+WITH {_EFFICIENCY_CTE}, {_FORECASTS_CTE},
+newest AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY model_version DESC) = 1),
+days AS (SELECT ID, day, avg(damaged) > 0.5 AS damaged FROM newest GROUP BY ID, day),
+run AS (
+  SELECT ID, min(day) AS since, count(*) AS n FROM days d
+  WHERE NOT EXISTS (SELECT 1 FROM days x WHERE x.ID = d.ID AND x.day >= d.day AND NOT x.damaged) GROUP BY ID),
+cost AS (
+  SELECT r.ID, coalesce(sum(greatest(e.expected_energy - e.produced_energy, 0)), 0) AS lost
+  FROM run r LEFT JOIN eff e ON e.id = r.ID AND e.day >= r.since GROUP BY r.ID)
+SELECT r.ID, l.status, r.since AS damaged_since, CAST(r.n AS BIGINT) AS damaged_days, c.lost AS lost_energy,
+       c.lost * 0.12 AS lost_value
+FROM run r JOIN cost c ON r.ID = c.ID LEFT JOIN labelled l ON r.ID = l.id"""
+
+POWER_LOSS_BY_VIBRATION_BAND = f"""
+WITH {_EFFICIENCY_CTE}, labelled AS ({STATUS_NORMALIZE}), profile AS ({TURBINE_DAILY_PROFILE})
+SELECT floor(p.vibration_rms * 4) / 4 AS band_from, l.status, CAST(count(*) AS BIGINT) AS turbine_days,
+       CAST(count(DISTINCT e.id) AS BIGINT) AS turbines, sum(expected_energy) AS expected_energy,
+       sum(greatest(expected_energy - produced_energy, 0)) AS lost_energy,
+       sum(greatest(expected_energy - produced_energy, 0)) * 0.12 AS lost_value
+FROM eff e LEFT JOIN profile p ON e.id = p.ID AND e.day = p.day LEFT JOIN labelled l ON e.id = l.id
+GROUP BY 1, 2"""
+
+TURBINE_SILENCES = f"""
+WITH r AS (SELECT DISTINCT ID, "TIMESTAMP" AS t FROM sensor_readings
+           WHERE ID IS NOT NULL AND "TIMESTAMP" >= TIMESTAMP '2020-01-01'),
+gaps AS (SELECT ID, t, lead(t) OVER (PARTITION BY ID ORDER BY t) AS t2, (SELECT max(t) FROM r) AS latest FROM r),
+hourly AS ({POWER_CLEAN_HOURLY})
+SELECT ID, t AS silent_from, t2 AS silent_to, date_diff('microsecond', t, coalesce(t2, latest)) / 3.6e9 AS hours,
+       (SELECT sum(energy) FROM hourly h WHERE h.id = g.ID AND h.ts >= g.t AND h.ts < coalesce(g.t2, g.latest)) AS energy
+FROM gaps g WHERE coalesce(t2, latest) > t + INTERVAL 24 HOUR"""
+
+GOLD_CORRECTIONS_REFRESH = f"""
+WITH {GOLD_CTE},
+latest AS (SELECT * FROM sensor_corrections QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY change_id DESC) = 1)
+SELECT DISTINCT * FROM gold WHERE reading_id NOT IN (SELECT reading_id FROM latest)
+UNION ALL
+SELECT c.reading_id, c.ID, c."TIMESTAMP", {", ".join("c." + a for a in _AN)}, c.SPEED, NULL, l.status
+FROM latest c LEFT JOIN labels l ON c.ID = l.id WHERE lower(trim(c.op)) <> 'delete' AND c.ID IS NOT NULL"""
+
 EXPECTED_SQL: dict[str, str] = {
+    "model_drift_report": MODEL_DRIFT_REPORT,
+    "maintenance_worklist": MAINTENANCE_WORKLIST,
+    "power_loss_by_vibration_band": POWER_LOSS_BY_VIBRATION_BAND,
+    "turbine_silences": TURBINE_SILENCES,
+    "gold_corrections_refresh": GOLD_CORRECTIONS_REFRESH,
     "gold_batch_build": GOLD_BATCH_BUILD,
     "gold_for_ml_build": GOLD_FOR_ML_BUILD,
     "gold_report_select": GOLD_REPORT_SELECT,

@@ -5,10 +5,15 @@ import os
 import duckdb
 import pytest
 
-from sensorlake.plans import corrections, expected_sql, landing, ml, quality, readings, streams, tables
+from sensorlake.plans import corrections, expected_sql, health, landing, ml, quality, readings, streams, tables
 from tests.compare import same_rows
 
 JOBS = {
+    "model_drift_report": health.model_drift_report,
+    "maintenance_worklist": health.maintenance_worklist,
+    "power_loss_by_vibration_band": health.power_loss_by_vibration_band,
+    "turbine_silences": health.turbine_silences,
+    "gold_corrections_refresh": corrections.gold_corrections_refresh,
     "gold_batch_build": readings.gold_batch_build,
     "gold_for_ml_build": readings.gold_for_ml_build,
     "gold_report_select": readings.gold_report_select,
@@ -58,7 +63,7 @@ JOBS = {
 }
 
 TABLES = ["sensor_readings", "sensor_landing", "turbine_status", "power_output", "power_forecast",
-          "sensor_corrections", "model_runs", "documents"]
+          "sensor_corrections", "model_runs", "documents", "status_forecasts"]
 
 
 def duck(tables_dir: str):
