@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 #: Token separators: every run of characters that are neither letters nor decimal digits.
 TOKEN_SPLIT = r"[^\p{L}\p{Nd}]+"
+#: A term is common when it makes up over one in so many (document, term) rows; so there are fewer than this.
+COMMON = 1000
 
 
 def tfidf(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Term counts and TF-IDF weights with idf = ln((N + 1) / (df + 1)), no vocabulary cap.
 
-    Terms are counted per document map-side; document frequencies come from
-    a second aggregate over (doc, term) rows and meet them in a join on the
-    term, which adaptive execution splits when a very common term skews it.
+    The corpus is tokenised once, into stored counts per document and term.  Common terms, fewer than
+    ``COMMON`` at any corpus size, are broadcast to their rows where they lie; only the rows of the
+    others are shuffled by term, so no task gets a large share of them.
     """
     tokens = docs.select(key, F.explode(F.split(F.lower(F.col(text)), TOKEN_SPLIT)).alias("term")) \
         .where(F.col("term") != "")
-    tf = tokens.groupBy(key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
-    # Counting a tf column keeps the (doc, term) aggregate identical on both
-    # branches, so its shuffle is computed once and reused.
-    df = tf.groupBy("term").agg(F.count("tf").cast("bigint").alias("df"))
-    n = docs.agg(F.count(F.lit(1))).scalar()
-    idf = F.ln((n + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
-    j = tf.join(df, "term")
-    return j.select(key, "term", "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))
+    tf = tokens.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    common = F.broadcast(df.where(F.col("df") * COMMON > tf.count()))
+    rare = tf.join(common, "term", "left_anti").join(df, "term")
+    n = docs.count()
+    idf = F.ln(F.lit(n + 1.0) / (F.col("df") + F.lit(1.0)))
+    return tf.join(common, "term").unionByName(rare) \
+        .select(key, "term", "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))

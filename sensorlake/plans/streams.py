@@ -18,9 +18,6 @@ from sensorlake.plans.corrections import KEY, VALUES, merge_target
 from sensorlake.sources.tables import read_table, stream_path, stream_table, table_path
 from sensorlake.streaming import corrections, refine
 
-#: Hash buckets of the corrected readings state.
-CORRECTION_BUCKETS = 16
-
 
 def _await(q) -> None:
     try:
@@ -68,10 +65,9 @@ def stream_quality_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrections_stream_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the correction feed, micro-batch by micro-batch, into the deduplicated readings."""
     root = config.job_dir(spark, "corrections_stream")
-    state = os.path.join(root, "readings_state")
-    corrections.init_state(merge_target(spark, tables_dir), state, KEY, VALUES, CORRECTION_BUCKETS)
+    table = corrections.UpsertTable(spark, os.path.join(root, "readings"), KEY, VALUES)
+    table.create(merge_target(spark, tables_dir))
     src = stream_path(spark, table_path(tables_dir, "sensor_corrections"),
                       read_table(spark, tables_dir, "sensor_corrections").schema, max_files_per_trigger=1)
-    _await(corrections.start_upserts(src, spark, state, KEY, VALUES, CORRECTION_BUCKETS,
-                                     os.path.join(root, "_checkpoint")))
-    return corrections.current_rows(spark, state, KEY, VALUES).select(*READING_IMAGE_COLS)
+    _await(corrections.start_upserts(src, table, os.path.join(root, "_checkpoint")))
+    return table.rows().select(*READING_IMAGE_COLS)

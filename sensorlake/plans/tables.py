@@ -45,4 +45,6 @@ def sized_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ml_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts and TF-IDF weights of all documents."""
+    config.checkpoint_root(spark)
     return text.tfidf(tables.spread(tables.read_table(spark, tables_dir, "documents").select("doc_id", "text")))

@@ -1,83 +1,61 @@
 """Applying the correction feed as a stream of idempotent upserts.
 
-The readings table is kept as *state*: one row per reading id with the
-change id that last touched it and a deleted flag (a tombstone, so an older
-change arriving later can never resurrect or overwrite a newer one).  The
-state is partitioned into hash buckets of the id; each micro-batch reduces
-its changes to the newest per id, reads only the buckets it touches
-(partition pruning), merges, cuts the lineage with a reliable checkpoint and
-overwrites just those buckets (dynamic partition overwrite).  Re-applying a
-batch gives the same state, so a replay after a restart changes nothing.
+The table is a *base*, written once, and a *log* of changes.  Each micro-batch appends the newest
+change of every id it touches, so its cost follows the batch and not the table.  Readers merge both:
+per id the change with the highest number wins, whichever batch brought it.  A replayed batch appends
+changes that are there already, and a batch that failed midway is replayed, so neither alters the
+result; nothing is ever overwritten that a crash could lose.  :func:`compact` folds the log into a new base.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import changes
 
-BUCKET = "__bucket"
-ORDER = "__change_id"
-DELETED = "__deleted"
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def init_state(target: DataFrame, path: str, key: str, value_cols: list[str], buckets: int) -> None:
-    """Write the starting table (one row per key) as bucketed state."""
-    (target.select(key, *value_cols, F.lit(None).cast("bigint").alias(ORDER), F.lit(False).alias(DELETED),
-                   bucket_of(key, buckets).alias(BUCKET))
-     .repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(path))
-
-
-def merge_state(state: DataFrame, latest: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """Newer change wins per key (by change id); state rows without a newer change stay."""
-    s = state.select(key, *value_cols, ORDER, DELETED)
-    n = latest.select(key, F.col("__order").alias("__n_order"), F.col("__op").alias("__n_op"),
-                      *[F.col(c).alias(f"__n_{c}") for c in value_cols])
-    j = s.join(n, key, "full_outer")
-    newer = F.col("__n_order").isNotNull() & (F.col(ORDER).isNull() | (F.col("__n_order") > F.col(ORDER)))
-    return j.select(key, *[F.when(newer, F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
-                    F.when(newer, F.col("__n_order")).otherwise(F.col(ORDER)).alias(ORDER),
-                    F.when(newer, F.col("__n_op") == "delete").otherwise(F.col(DELETED)).alias(DELETED))
-
-
-class UpsertBatch:
-    """``foreachBatch`` body: upsert one micro-batch of changes into the bucketed state."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, value_cols: list[str], buckets: int,
-                 order: str = "change_id", op: str = "op"):
-        self.spark, self.path, self.key, self.values = spark, path, key, value_cols
-        self.buckets, self.order, self.op = buckets, order, op
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        latest = changes.latest_changes(batch, self.key, self.order, self.op, self.values) \
-            .withColumn(BUCKET, bucket_of(self.key, self.buckets)).persist()
-        try:
-            touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            state = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            merged = merge_state(state, latest, self.key, self.values) \
-                .withColumn(BUCKET, bucket_of(self.key, self.buckets))
-            # Materialise before overwriting the buckets the merge read from.
-            merged = merged.repartition(BUCKET).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
-        finally:
-            latest.unpersist()
-
-
-def start_upserts(changes_stream: DataFrame, spark: SparkSession, path: str, key: str, value_cols: list[str],
-                  buckets: int, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return (changes_stream.writeStream.foreachBatch(UpsertBatch(spark, path, key, value_cols, buckets))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+BASE, LOG = "base", "log"
+
+
+class UpsertTable:
+    """A keyed table at ``path`` that takes changes (key, ``change_id``, ``op`` and the value columns)."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, values: list[str]):
+        self.spark, self.key, self.values = spark, key, values
+        self.base, self.log = os.path.join(path, BASE), os.path.join(path, LOG)
+
+    def create(self, target: DataFrame) -> None:
+        """Write the starting table (one row per key) and an empty log."""
+        rows = target.select(self.key, *self.values)
+        rows.write.parquet(self.base)
+        self._append(rows.limit(0).select("*", F.lit(0).cast("long").alias("change_id"), F.lit("").alias("op")))
 
+    def _append(self, rows: DataFrame) -> None:
+        rows.select(self.key, "change_id", "op", *self.values).write.mode("append").parquet(self.log)
 
-def current_rows(spark: SparkSession, path: str, key: str, value_cols: list[str]) -> DataFrame:
-    """The live rows of the state (tombstones removed)."""
-    return spark.read.parquet(path).where(~F.col(DELETED)).select(key, *value_cols)
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch of changes; the body of a ``foreachBatch``."""
+        newest = changes.latest_changes(batch, self.key, "change_id", "op", self.values)
+        self._append(newest.withColumnsRenamed({"__order": "change_id", "__op": "op"}))
+
+    def rows(self) -> DataFrame:
+        """The table as it stands: one row per remaining key."""
+        return changes.merge_upsert(self.spark.read.parquet(self.base), self.spark.read.parquet(self.log), self.key, self.values)
+
+    def compact(self, path: str) -> UpsertTable:
+        """The same table at a new location, its log folded into the base.
+
+        Only for a log that is complete up to its newest change: older changes that arrive later would win.
+        """
+        table = UpsertTable(self.spark, path, self.key, self.values)
+        table.create(self.rows())
+        return table
+
+
+def start_upserts(changes_stream: DataFrame, table: UpsertTable, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    return (changes_stream.writeStream.foreachBatch(table.upsert)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

@@ -52,20 +52,21 @@ def test_split_and_sample_do_not_depend_on_partitioning(spark):
     assert k1 == k2 and abs(len(k1) - 50) <= 4 * (5000 * 0.01 * 0.99) ** 0.5 + 1
 
 
-def test_model_expression_and_udf_match_pipeline(spark, sf0001):
+@pytest.mark.parametrize("depth", [4, 15])
+def test_model_column_and_sql_function_match_pipeline(spark, sf0001, depth):
     gold = readings.gold_for_ml(spark, sf0001)
     prep = train.prepare(gold)
-    model = train.gbt(4, 3).fit(prep.train)
+    model = train.gbt(depth, 3).fit(prep.train)
     path = os.path.join(tempfile.mkdtemp(prefix="model-test-"), "model")
     train.full_model(prep, model).save(path)
     pipeline = score.load(path)
     want = {r["reading_id"]: r["status_forecast"] for r in score.score(pipeline, gold).collect()}
     ens = score.TreeEnsemble(spark, path)
-    expr = gold.select("reading_id", score.forecast_column(ens, use_expression=True).alias("f"))
-    udf = gold.select("reading_id", score.forecast_column(ens, use_expression=False).alias("f"))
-    assert {r[0]: r[1] for r in expr.collect()} == want
-    assert {r[0]: r[1] for r in udf.collect()} == want
+    column = gold.select("reading_id", score.forecast_column(ens).alias("f"))
+    assert {r[0]: r[1] for r in column.collect()} == want
     score.register_sql_function(spark, "forecast_test_fn", ens)
+    called = gold.selectExpr("reading_id", f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f")
+    assert {r[0]: r[1] for r in called.collect()} == want
     nulls = spark.createDataFrame([(None,) + (1.0,) * 7], ", ".join(f"{c} double" for c in AN_COLS))
     got = nulls.selectExpr(f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f").first()["f"]
     assert got is None
