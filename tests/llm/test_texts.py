@@ -58,6 +58,30 @@ def test_licences_are_found_by_wording(spark):
         (1, "MIT", []), (2, None, ["CC-BY-NC-4.0", "MIT"]), (3, None, []), (None, None, [])]
 
 
+def test_every_known_licence_is_found_under_its_usual_heading(spark):
+    headings = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License",
+                "BSD-3-Clause": "BSD 3-Clause License", "Zlib": "zlib License", "Unlicense": "The Unlicense"}
+    rows = [(name, f"{headings[name]}\n\nCopyright (c) Made-up Authors\nCopyright Jane Nobody\n\n{text}" if name in headings else text)
+            for name, text in licenses.KNOWN]
+    texts = dict(rows)
+    rows += [("BSD-3-Clause", texts["BSD-3-Clause"].replace("copyright holder nor", "Nobody Ltd nor").replace("COPYRIGHT HOLDERS AND", "NOBODY LTD AND")),
+             ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "Jane Nobody")),
+             ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), (None, texts["MIT"].replace("free of charge", "for a fee"))]
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    assert [r["license"] for r in found.orderBy("doc_id").collect()] == [name for name, _ in rows] and len(texts) > 18
+
+
+def test_notices_are_found_inside_lines(spark):
+    notices = {"(c) 2020 Nobody. Distributed under the BSD 3-Clause License. More text.": ["BSD-3-Clause"],
+               "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+               "under the terms of the GNU Lesser General Public License": [],
+               "modify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2 of": ["GPL-2.0"],
+               "This is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+               "A license to print money, says MIT.": []}
+    found = licenses.scan(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string"))
+    assert [r["notices"] for r in found.orderBy("doc_id").collect()] == list(notices.values())
+
+
 def made_up_messages(spark):
     """Invented conversations; every third message lacks its speaker marker."""
     rows = [(c, t, ["user", "assistant"][t % 2], ("" if (c + t) % 3 == 0 else ["User: ", "Bot: "][t % 2]) + "hello " * (1 + t % 2 * 9))
