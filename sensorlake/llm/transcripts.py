@@ -97,15 +97,36 @@ def _prepared(messages: DataFrame) -> DataFrame:
 def learn(messages: DataFrame) -> Model:
     """Learn from messages (conv_id, turn, text) whose ``role`` is known; others are left out."""
     rows = _prepared(messages).where(F.col("role").isin(ROLES))
-    own = rows.select("conv_id", "turn", "role")
-    before = own.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("role").alias("before"))
-    steps = own.join(before, ["conv_id", "turn"], "left").groupBy("before", "role").count().collect()
+    # Where turns repeat, each message counts once, shared out over the roles of the turn before.
+    own = rows.groupBy("conv_id", "turn").agg(*[F.count_if(F.col("role") == role).alias(role) for role in ROLES])
+    before = own.select("conv_id", (F.col("turn") + 1).alias("turn"), F.struct(*ROLES).alias("before"))
+    n_before = sum(F.col(f"before.{role}") for role in ROLES)
+    sums = {(None, role): F.sum(F.when(F.col("before").isNull(), F.col(role))) for role in ROLES} | {
+        (last, role): F.sum(F.col(role) * F.col(f"before.{last}") / n_before) for last in ROLES for role in ROLES}
+    steps = own.join(before, ["conv_id", "turn"], "left").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums.values())]).first()
     values = {}
     for feature in FEATURES:
         counts = rows.groupBy(feature).pivot("role", ROLES).count().fillna(0)
         top = counts.orderBy(F.desc(sum(F.col(r) for r in ROLES)), feature).limit(MARKERS).collect()
         values[feature] = {(r[feature], role): r[role] for r in top for role in ROLES}
-    return Model({(r["before"], r["role"]): r["count"] for r in steps}, values)
+    return Model({step: n or 0 for step, n in zip(sums, steps)}, values)
+
+
+def in_blocks(messages: DataFrame) -> DataFrame:
+    """Stored messages with their features, position and block.
+
+    Positions follow conversation and turn over the whole cluster, and a conversation's messages in one block are
+    ``BLOCK_MESSAGES`` at most, however often it repeats a turn.  Equal messages are told apart by where they were
+    read, so that they too are dealt over all tasks.
+    """
+    order = ["conv_id", "turn", "text_hash", "read_at"]
+    keyed = messages.select(F.coalesce("conv_id", F.lit(NO_ID)).alias("conv_id"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "text",
+                            F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("read_at"))
+    placed = keyed.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .select("conv_id", "turn", "text", F.monotonically_increasing_id().alias("position"))
+    return stage(placed.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("text"), "position",
+                               F.expr(f"position div {BLOCK_MESSAGES}").alias("block"),
+                               *[c.alias(name) for name, c in observed(F.col("text")).items()]), "messages")
 
 
 def _grouped(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, list]]:
@@ -134,9 +155,8 @@ def turns(messages: DataFrame, model: Model) -> DataFrame:
     One row for each row of ``messages``, repeated ones too; other columns are ignored.  Null texts count as
     empty.  Where two paths are equally likely, each message still gets a role of a likeliest path.
     """
-    block = F.floor(F.col("turn") / BLOCK_MESSAGES)
-    stored = stage(_prepared(messages.select("conv_id", "turn", "text")).withColumn("block", block), "messages")
-    ordered = stored.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "text")
+    stored = in_blocks(messages)
+    ordered = stored.drop("turn", "text").repartition("conv_id", "block").sortWithinPartitions("conv_id", "position")
 
     def emits(rows: list) -> list[np.ndarray]:
         return [model.emit(tuple(getattr(row, f) for f in FEATURES)) for row in rows]
@@ -172,6 +192,6 @@ def turns(messages: DataFrame, model: Model) -> DataFrame:
     borders = sums.repartition("conv_id").sortWithinPartitions("conv_id", "block") \
         .mapInPandas(chain, "conv_id long, block long, before array<double>, after array<double>")
     return stored.join(borders, ["conv_id", "block"]).repartition("conv_id", "block") \
-        .sortWithinPartitions("conv_id", "block", "turn", "text") \
+        .sortWithinPartitions("conv_id", "position") \
         .mapInPandas(render, "conv_id long, turn long, role string, rendered string") \
         .withColumn("conv_id", F.nullif("conv_id", F.lit(NO_ID)))

@@ -100,6 +100,23 @@ def test_roles_are_recovered_in_blocks_of_any_size(spark, monkeypatch, block):
     assert transcripts.turns(odd, model).count() == 3 and transcripts.turns(odd.limit(0), model).count() == 0
 
 
+def test_no_block_outgrows_its_limit(spark, monkeypatch):
+    monkeypatch.setattr(transcripts, "BLOCK_MESSAGES", 50)
+    rows = spark.range(1000).selectExpr("if(id < 600, null, 7L) conv_id", "if(id < 300, null, int(id % 3)) turn", "if(id < 200, null, 'made-up') text")
+    blocks = transcripts.in_blocks(rows)
+    ends = blocks.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.min("turn").alias("low"), F.max("turn").alias("high"))
+    found = [tuple(r) for r in ends.orderBy("conv_id", "block").collect()]
+    assert sum(r[2] for r in found) == 1000 and max(r[2] for r in found) <= 50
+    assert all(a[4] <= b[3] for a, b in zip(found, found[1:]) if a[0] == b[0])
+
+
+def test_repeated_turns_count_once(spark):
+    rows = [(None, 0, "user", "a")] * 40 + [(None, 1, "assistant", "b")] * 40
+    model = transcripts.learn(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    user, assistant = (transcripts.ROLES.index(role) for role in ("user", "assistant"))
+    assert np.isclose(np.exp(model.moves[user, assistant]), 41 / 43) and np.isclose(np.exp(model.first[user]), 41 / 43)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng, roles = np.random.default_rng(1), len(transcripts.ROLES)
     model = transcripts.Model({}, {})
