@@ -161,7 +161,7 @@ def answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     owned = np.zeros(len(counts), bool)
     owned[holders[first]] = True
     cut = np.cumsum([len(a) for a in asked])[:-1]
-    rows["values"] = [pack(x) for x in np.split(np.minimum(totals[which], 2**32 - 1).astype(np.uint32), cut)]
+    rows["values"] = [pack(x) for x in np.split(totals[which], cut)]
     rows["owned"] = [np.packbits(x).tobytes() for x in np.split(owned, cut)]
     rows["keys"] = None
     small = np.bincount(totals[totals <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
@@ -223,9 +223,9 @@ def evaluate(rows: pd.DataFrame, model: Model, parts: int) -> pd.DataFrame:
     block = Block(unpack(own["values"], "i4"), unpack(own["sizes"], "i4"), unpack(own["trained"], "?"), unpack_keys(own["keys"]))
     piece, at, _, first, which = block.pairs()
     answers = {kind: rows[rows["kind"] == kind].sort_values("part") for kind in ("words", "pairs")}
-    count = np.concatenate([unpack(v, "u4") for v in answers["words"]["values"]]).astype(np.int64)
-    totals = [unpack(v, "u4") for v in answers["pairs"]["values"]]
-    pair = np.concatenate(totals).astype(np.int64)
+    count = np.concatenate([unpack(v, "i8") for v in answers["words"]["values"]])
+    totals = [unpack(v, "i8") for v in answers["pairs"]["values"]]
+    pair = np.concatenate(totals)
     owned = np.concatenate([np.unpackbits(np.frombuffer(o, np.uint8), count=len(t))
                             for o, t in zip(answers["pairs"]["owned"], totals)]).astype(bool)
     context = np.where(block.keys == np.uint64(xxhash.xxh64_intdigest(START)), model.texts, count)

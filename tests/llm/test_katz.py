@@ -55,3 +55,11 @@ def test_without_training_texts_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, train boolean")
     assert [tuple(r) for r in katz.scores(docs).collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
     assert katz.scores(docs.limit(0)).count() == 0
+
+
+def test_totals_pass_four_thousand_million():
+    most = katz.np.array([2**32 - 1, 3], katz.np.uint32)
+    rows = katz.pd.DataFrame({"kind": "words", "part": 0, "block": [0, 1], "keys": [katz.pack_keys(katz.np.array([5, 9], katz.np.uint64))] * 2,
+                              "values": [katz.pack(most)] * 2})
+    answered = katz.answer(("words", 0), rows)
+    assert [katz.unpack(v, "i8").tolist() for v in answered["values"][:2]] == [[2**33 - 2, 6]] * 2
