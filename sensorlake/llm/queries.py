@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import attribution, decontamination, katz, licenses, packing, quality, simhash, sketches
+from sensorlake.llm import (
+    alignment, attribution, decontamination, katz, licenses, merkle, mixing, packing, quality, simhash, sketches,
+)
 
 
 #: Rows that Spark hands to Python at a time.  Its default suits numbers; whole texts take far more memory.
@@ -20,8 +22,12 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer("word_bpe_49k.json")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +92,32 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", (~held_out(7)).alias("train"))
     return katz.scores(docs).select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                                     "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle tree of all documents, by language, with a digest of each proof.
+
+    One document in seven is then checked with one character more than it had: its proof no longer leads to the root.
+    """
+    docs = read(spark, tables_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), leaf(changed).alias("checked"))
+    folded = merkle.with_proofs(leaves, "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.fold(F.col("checked"), F.col("proof")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit together in each document."""
+    return alignment.align(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + piece["length"])
+    return mixing.mix(read(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
