@@ -2,15 +2,15 @@
 
 A rule is a boolean Column; a null result counts as a failure.  Checking
 builds one array of failed rule names per row (no extra scan), and metrics
-are one aggregate of ``count_if`` per rule, which also runs on streams
-through ``observe``.
+are one aggregate of ``count_if`` per rule, which streams take in passing
+(:class:`ObservedCounts`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import AN_COLS
@@ -110,6 +110,19 @@ def quality_alerts(metrics: DataFrame, thresholds: dict[str, float]) -> DataFram
     return rated.where(F.col("failure_rate") > F.col("threshold"))
 
 
-def observe_metrics(df: DataFrame, rules: list[Rule], name: str) -> DataFrame:
-    """Attach per-batch rule counts as named observed metrics (works on streams)."""
-    return df.observe(name, *metric_aggs(rules))
+class ObservedCounts:
+    """Passed and failed counts per rule, taken while the rows pass on their way to a sink."""
+
+    def __init__(self, rules: list[Rule], dataset: str):
+        self.rules, self.dataset, self.seen = rules, dataset, Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """The same rows.  Write them, or what becomes of them, before asking for :meth:`rows`."""
+        return df.observe(self.seen, *metric_aggs(self.rules))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The counts in the form of :func:`quality_metrics`."""
+        found = self.seen.get
+        return spark.createDataFrame(
+            [(self.dataset, r.name, r.action, found[f"p{i}"], found[f"f{i}"]) for i, r in enumerate(self.rules)],
+            "dataset string, rule string, action string, passed bigint, failed bigint")

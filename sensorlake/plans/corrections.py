@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions.columns import GOLD_COLS, READING_IMAGE_COLS
-from sensorlake.operators import changes, refine
+from sensorlake.operators import changes, refine, versions
 from sensorlake.plans.readings import gold, readings, status, write_table
 from sensorlake.sources.tables import clone_table as copy_table
 from sensorlake.sources.tables import read_table
@@ -89,3 +89,14 @@ def gold_corrections_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = refine.attach_status(corrected.withColumn("_rescued_data", F.lit(None).cast("string")),
                                     refine.labels_one_per_id(status(spark, tables_dir)))
     return write_table(labelled.select(*GOLD_COLS), os.path.join(root, "v1"))
+
+
+def readings_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the readings with what each day's corrections changed, and report it by version.
+
+    :func:`sensorlake.operators.versions.at_version` rebuilds any version from the two stored tables.
+    """
+    root, feed = config.job_dir(spark, "readings_versions"), corrections(spark, tables_dir)
+    start = write_table(merge_target(spark, tables_dir), os.path.join(root, "start"))
+    changed = write_table(versions.version_changes(start, feed, KEY, VALUES), os.path.join(root, "changes"))
+    return versions.history(start, changed, versions.numbered_days(feed))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.sources import landing, schema_store
-from sensorlake.sources.tables import read_table, spread
+from sensorlake.sources.tables import read_table, spread, table_path
 
 #: Key given a type instead of inferring one (its text form is a timestamp).
 TYPE_HINTS = {"TIMESTAMP": "timestamp_ntz"}
@@ -34,13 +34,13 @@ def landing_fixed_schema_parse(spark: SparkSession, tables_dir: str) -> DataFram
 def rescue_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: non-empty lines, rescued lines, corrupt lines and the rescue rate."""
     src = lines(spark, tables_dir)
-    flagged = src.select("file_name", "line", landing.non_empty().alias("ne"))
-    parsed = landing.parse_frame(flagged, landing.READING_FIELDS, keep=["file_name", "ne"])
+    flagged = src.select("file_name", "line", F.col("line").alias("whole"), landing.non_empty().alias("ne"))
+    parsed = landing.parse_frame(flagged, landing.READING_FIELDS, keep=["file_name", "whole", "ne"])
     r_ok = F.col("ne") & F.col(landing.RESCUE_COL).isNotNull()
     agg = parsed.groupBy("file_name").agg(
         F.count_if(F.col("ne")).cast("bigint").alias("lines"),
         F.count_if(r_ok).cast("bigint").alias("rescued"),
-        F.count_if(r_ok & landing.is_corrupt(F.col(landing.RESCUE_COL))).cast("bigint").alias("corrupt"))
+        F.count_if(r_ok & landing.is_corrupt(F.col(landing.RESCUE_COL), F.col("whole"))).cast("bigint").alias("corrupt"))
     return agg.select("file_name", "lines", "rescued", "corrupt",
                       F.when(F.col("lines") > 0, F.col("rescued") / F.col("lines")).alias("rescue_rate"))
 
@@ -100,8 +100,9 @@ def sample_lines(src: DataFrame, files: int = SAMPLE_FILES) -> DataFrame:
 
 
 def json_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Infer the landing schema from the sample, persist it, and reuse it when present."""
-    location = os.path.join(config.job_dir(spark, "schema_inference"), "_schema")
+    """Infer the landing schema from the sample, persist it, and reuse it on later runs over the same folder."""
+    source = hashlib.sha256(table_path(tables_dir, "sensor_landing").encode()).hexdigest()[:16]
+    location = config.shared_dir(spark, "schemas", source)
     return infer_or_load(spark, lines(spark, tables_dir), location)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake import config
 from sensorlake.functions.columns import AN_COLS, BRONZE_COLS, GOLD_COLS, SENSOR_COLS
 from sensorlake.operators import kpis, profile, refine
+from sensorlake.sources.keyed import KeyedTable
 from sensorlake.sources.tables import read_table
 
 
@@ -120,11 +121,11 @@ def power_clean_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all forecast issues into a forecast table and return its current view."""
-    table = os.path.join(config.job_dir(spark, "forecast"), "turbine_power_prediction")
-    issues = kpis.upsert_forecast(None, read_table(spark, tables_dir, "power_forecast"))
-    stored = write_table(issues, table)
-    return kpis.current_forecast(stored)
+    """Upsert all forecast issues into a table keyed by turbine and day, and return the forecasts in force."""
+    path = os.path.join(config.job_dir(spark, "forecast"), "turbine_power_prediction")
+    table = KeyedTable(spark, path, "month", kpis.merge_issues)
+    table.upsert(kpis.forecast_issues(read_table(spark, tables_dir, "power_forecast")))
+    return kpis.forecasts_in_force(table.rows())
 
 
 def power_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake import config
 from sensorlake.operators import layout, text
 from sensorlake.plans.readings import gold
-from sensorlake.sources import tables
+from sensorlake.sources import databases, tables
 
 DASHBOARD_DATABASE = "demo_turbine"
 #: Dashboard table name -> source table of the tables folder.
@@ -23,8 +23,7 @@ DASHBOARD_TABLES = {
 
 def dashboard_tables_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the dashboard database, make it current and register the tables by location."""
-    location = config.shared_dir(spark, "warehouse", f"{DASHBOARD_DATABASE}.db")
-    tables.create_database(spark, DASHBOARD_DATABASE, location)
+    databases.create(spark, DASHBOARD_DATABASE)
     for name, source in DASHBOARD_TABLES.items():
         tables.register_external(spark, DASHBOARD_DATABASE, name, tables.table_path(tables_dir, source))
     current = tables.current_database(spark)
@@ -34,8 +33,8 @@ def dashboard_tables_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reset_dashboard(spark: SparkSession) -> None:
-    """Drop the dashboard database and its table entries; registered data stays where it is."""
-    tables.drop_database(spark, DASHBOARD_DATABASE)
+    """Drop the dashboard database with its checkpoints and schemas; registered data stays where it is."""
+    databases.reset(spark, DASHBOARD_DATABASE)
 
 
 def sized_write(spark: SparkSession, tables_dir: str) -> DataFrame:

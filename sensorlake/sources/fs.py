@@ -29,6 +29,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, by which file streams order their input."""
+    fs, p = _fs_path(spark, path)
+    fs.setTimes(p, millis, -1)
+
+
 def parent(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 

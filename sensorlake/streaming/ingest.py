@@ -2,13 +2,14 @@
 
 * The schema is inferred once from the earliest files (by modification time,
   then name), saved under the schema location and reused by every later run.
-* The landing folder is a file stream of text lines, at most
-  ``max_files_per_trigger`` files per micro-batch; the checkpoint records
-  which files were taken, so a restart neither loses nor repeats a file.
+* The landing folder is a file stream of text lines.  A micro-batch holds at most
+  ``max_files_per_trigger`` files, or whole files of at most ``max_bytes_per_trigger`` together; the
+  checkpoint records which files were taken, so a restart neither loses nor repeats a file.
 * Each micro-batch is parsed against the current schema with rescue
   (see :mod:`sensorlake.sources.landing`) and written to its own load folder
   ``_load=<batch id>``, overwritten if the batch is replayed, so a write is
-  idempotent per batch.  Rows carry ``_source_file``.
+  idempotent per batch.  Rows carry ``_source_file`` and the load time ``_ingested_at``.
+  A load is stored in as few files as its size needs, however many landing files it took.
 * A key of the declared reading schema becomes a column with the first file
   that holds it, however rare it is; the saved schema is widened, never narrowed.
   Every other key is rescued.  So rows depend neither on the sample nor on how
@@ -19,7 +20,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.sources import files, landing, schema_store
 
-SOURCE_FILE = "_source_file"
-LOADS_SCHEMA = "load_id bigint, file_name string, arrived_at timestamp_ntz, rows bigint, rescued_rows bigint"
+SOURCE_FILE, INGESTED_AT = "_source_file", "_ingested_at"
+#: Bytes of landing files that make up one micro-batch, and of lines that go to one file of the table.
+BATCH_BYTES = FILE_BYTES = 128 * 1024 * 1024
+
 
 def list_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     return files.inventory(spark, landing_dir, glob)
@@ -75,15 +78,24 @@ def new_columns(lines: DataFrame, fields: list[tuple[str, str]], declared: list[
     return [f for f, held in zip(missing, found) if held]
 
 
+def _ddl(columns: list[tuple[str, str]]) -> str:
+    return ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
+
+
 class BronzeWriter:
     """The per-micro-batch body of the ingest (a ``foreachBatch`` function)."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, table: str, schema_location: str,
-                 declared: list[tuple[str, str]]):
+                 declared: list[tuple[str, str]], catalog_table: str | None = None):
+        self.catalog_table = catalog_table
         self.spark, self.landing_dir, self.table = spark, landing_dir, table
         self.schema_location, self.declared = schema_location, declared
         # The saved schema is read once per query start; this writer is its only widener meanwhile.
         self.fields = schema_store.fields_of(schema_store.load(spark, schema_location))
+        if catalog_table:
+            columns = [*in_order(self.fields, declared), (landing.RESCUE_COL, "string"), (SOURCE_FILE, "string"), (INGESTED_AT, "timestamp")]
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_table} ({_ddl(columns)}) USING parquet "
+                      f"OPTIONS (path '{table}', recursiveFileLookup 'true')")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -93,51 +105,64 @@ class BronzeWriter:
             lines = batch.where(landing.non_empty())
             added = new_columns(lines, fields, self.declared)
             if added:
+                if self.catalog_table:
+                    have = set(spark.table(self.catalog_table).columns)
+                    if missing := [f for f in added if f[0] not in have]:
+                        spark.sql(f"ALTER TABLE {self.catalog_table} ADD COLUMNS ({_ddl(missing)})")
                 schema_store.add_fields(spark, self.schema_location, added)
                 fields = fields + added
                 self.fields = fields
             fields = in_order(fields, self.declared)
-            parsed = landing.parse_frame(batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne")),
-                                         fields, keep=["__path", "__mtime", "__ne"])
-            parsed = parsed.withColumn(SOURCE_FILE, files.relative_path(F.col("__path"), self.landing_dir)).persist()
-            rows = parsed.where("__ne").select(*[n for n, _ in fields], landing.RESCUE_COL, SOURCE_FILE)
-            rows.write.mode("overwrite").parquet(os.path.join(self.table, f"_load={batch_id}"))
-            audit = parsed.groupBy(SOURCE_FILE, "__path", "__mtime").agg(
-                F.count_if(F.col("__ne")).cast("bigint").alias("rows"),
-                F.count_if(F.col("__ne") & F.col(landing.RESCUE_COL).isNotNull()).cast("bigint").alias("rescued_rows"))
-            # One record per file of the batch (a handful): stamp each with the file's modification
-            # time, at full precision where the file system can be stat'ed.
-            records = []
-            for r in audit.collect():
-                micros = files.local_mtime_micros(r["__path"])
-                arrived = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)) if micros is not None \
-                    else r["__mtime"].astimezone(dt.timezone.utc).replace(tzinfo=None)
-                records.append((batch_id, r[SOURCE_FILE], arrived, r["rows"], r["rescued_rows"]))
-            (spark.createDataFrame(records, LOADS_SCHEMA).coalesce(1).write.mode("overwrite")
-             .parquet(os.path.join(self.table + "_loads", f"_load={batch_id}")))
+            source = batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne"), F.octet_length("line").alias("__size"))
+            parsed = landing.parse_frame(source, fields, keep=["__path", "__mtime", "__ne", "__size"]) \
+                .withColumn(SOURCE_FILE, files.relative_path(F.col("__path"), self.landing_dir)).persist()
+            # The sum fills the cache with all tasks; the write then needs no more of them than files.
+            size = parsed.agg(F.sum("__size")).first()[0] or 0
+            rows = parsed.where("__ne").select(*[n for n, _ in fields], landing.RESCUE_COL, SOURCE_FILE,
+                                               F.current_timestamp().alias(INGESTED_AT))
+            (rows.coalesce(max(1, math.ceil(size / FILE_BYTES))).write.mode("overwrite")
+             .parquet(os.path.join(self.table, f"_load={batch_id}")))
+            loaded = parsed.groupBy(SOURCE_FILE, "__path", "__mtime").agg(
+                F.count_if(F.col("__ne")).alias("rows"),
+                F.count_if(F.col("__ne") & F.col(landing.RESCUE_COL).isNotNull()).alias("rescued_rows"))
+            (loaded.select(F.lit(batch_id).cast("bigint").alias("load_id"), F.col(SOURCE_FILE).alias("file_name"),
+                           files.precise_mtime(F.col("__path"), F.col("__mtime")).alias("arrived_at"), "rows", "rescued_rows")
+             .coalesce(1).write.mode("overwrite").parquet(os.path.join(self.table + "_loads", f"_load={batch_id}")))
             parsed.unpersist()
         finally:
             batch.unpersist()
 
 
+def _limits(max_files: int, max_bytes: int | None) -> dict[str, str]:
+    if max_bytes is None:
+        return {"maxFilesPerTrigger": str(max_files)}
+    # Files left over from one listing would close the next batch early, so each batch lists anew.
+    return {"maxBytesPerTrigger": str(max_bytes), "maxCachedFiles": "0"}
+
+
 def start_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, schema_location: str,
                  declared: list[tuple[str, str]] = landing.READING_FIELDS, max_files_per_trigger: int = 1,
                  trigger: dict | None = None, glob: str = "*.json",
-                 query_name: str | None = None) -> StreamingQuery:
+                 query_name: str | None = None, max_bytes_per_trigger: int | None = None,
+                 catalog_table: str | None = None) -> StreamingQuery:
     """Start the bronze ingest; returns the running query (stop it, or await it for ``availableNow``).
 
     The default trigger is a 10-second processing-time trigger; pass
     ``{"availableNow": True}`` to drain pending files and stop.  Only keys in ``declared``
     become columns, with the type given there; every other key is rescued.
+
+    With ``max_bytes_per_trigger`` a micro-batch takes the oldest waiting files, whole, until the next one would
+    exceed that size; a larger file is a batch of its own.  It replaces the limit by number of files.
+
+    ``catalog_table`` makes the bronze table known under that name; it gains a new column before the first rows that have it.
     """
     ensure_schema(spark, landing_dir, schema_location, declared, glob=glob)
     src = (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).option("maxFilesPerTrigger", str(max_files_per_trigger))
-           .option("maxFileAge", files.ANY_AGE)
-           .load(landing_dir)
+           .option("pathGlobFilter", glob).option("maxFileAge", files.ANY_AGE)
+           .options(**_limits(max_files_per_trigger, max_bytes_per_trigger)).load(landing_dir)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("__path"),
                    F.col("_metadata.file_modification_time").alias("__mtime")))
-    writer = BronzeWriter(spark, landing_dir, table, schema_location, declared)
+    writer = BronzeWriter(spark, landing_dir, table, schema_location, declared, catalog_table)
     w = (src.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"processingTime": "10 seconds"})))
     if query_name:
@@ -145,9 +170,15 @@ def start_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     return w.start()
 
 
-def read_bronze(spark: SparkSession, table: str, declared: list[tuple[str, str]] = landing.READING_FIELDS) -> DataFrame:
-    """The bronze table with all load folders; a column that a load, or every load, lacks is null."""
+def read_bronze(spark: SparkSession, table: str, declared: list[tuple[str, str]] = landing.READING_FIELDS,
+                load_time: bool = False) -> DataFrame:
+    """The bronze table with all load folders; a column that a load, or every load, lacks is null.
+
+    ``load_time`` adds when each row was loaded, which differs from run to run.
+    """
     schema = landing.struct_type([*declared, (landing.RESCUE_COL, "string"), (SOURCE_FILE, "string")])
+    if load_time:
+        schema = schema.add(INGESTED_AT, "timestamp")
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
 
 
@@ -163,6 +194,23 @@ def stop_started(queries: list[StreamingQuery]) -> None:
             q.stop()
 
 
+def stop_after(query: StreamingQuery, batches: int) -> int:
+    """Watch a running query until it has finished ``batches`` micro-batches or has no input left; then stop it.
+
+    Returns how many micro-batches with input it finished.  A failure of the query is raised here.
+    """
+    done: set[int] = set()
+    try:
+        while len(done) < batches and not query.awaitTermination(0.2):
+            done |= {p["batchId"] for p in query.recentProgress if p["numInputRows"]}
+            state = query.status
+            if query.lastProgress and not (state["isDataAvailable"] or state["isTriggerActive"]):
+                break
+    finally:
+        stop_started([query])
+    return len(done)
+
+
 def load_history(spark: SparkSession, table: str) -> DataFrame:
     """One row per load: its number (in load order), file, landing time, rows and rescued rows.
 

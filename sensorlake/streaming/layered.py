@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import quality, refine
-from sensorlake.sources import files, status
+from sensorlake.sources import databases, files, status
 from sensorlake.streaming import ingest
 from sensorlake.streaming import refine as srefine
 
@@ -62,6 +62,23 @@ def refresh(spark: SparkSession, landing_dir: str, status_dir: str, root: str,
     return layer_counts(spark, root)
 
 
+LAYERS = ("bronze", "silver", "status", "gold")
+
+
+def refresh_database(spark: SparkSession, database: str, landing_dir: str, status_dir: str,
+                     status_root: str | None = None) -> DataFrame:
+    """:func:`refresh` into a database, whose layers can then be read as tables ``turbine_<layer>``.
+
+    Checkpoints and the saved schema belong to the database: after :func:`sensorlake.sources.databases.reset`
+    the next refresh loads everything again.
+    """
+    root = databases.create(spark, database)
+    report = refresh(spark, landing_dir, status_dir, root, status_root)
+    for layer in LAYERS:
+        databases.register(spark, database, f"turbine_{layer}", paths(root)[layer])
+    return report
+
+
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per layer table, and rows the layer's expectations dropped (silver only).
 

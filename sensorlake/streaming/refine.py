@@ -58,14 +58,19 @@ def start_gold(silver_stream: DataFrame, read_status: Callable[[], DataFrame], t
 
 
 class QualityCounter:
-    """``foreachBatch`` body writing each micro-batch's passed/failed counts per rule."""
+    """``foreachBatch`` body writing each micro-batch's passed/failed counts per rule.
 
-    def __init__(self, rules: list[quality.Rule], dataset: str, table: str):
+    The counts are taken while the batch passes to ``sink`` (by default nowhere), so it is read once.
+    """
+
+    def __init__(self, rules: list[quality.Rule], dataset: str, table: str, sink: Callable[[DataFrame, int], None] | None = None):
         self.rules, self.dataset, self.table = rules, dataset, table
+        self.sink = sink or (lambda rows, batch_id: rows.write.format("noop").mode("overwrite").save())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        counts = quality.quality_metrics(batch, self.rules, self.dataset)
-        (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        counts = quality.ObservedCounts(self.rules, self.dataset)
+        self.sink(counts.watch(batch), batch_id)
+        (counts.rows(batch.sparkSession).withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
          .write.mode("overwrite").parquet(batch_folder(self.table, batch_id)))
 
 
@@ -81,21 +86,13 @@ def summed_counts(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")))
 
 
-class ExpectationWriter:
+class ExpectationWriter(QualityCounter):
     """``foreachBatch`` body applying expectations: kept rows to the table, counts per rule beside it."""
 
     def __init__(self, rules: list[quality.Rule], dataset: str, table: str, metrics_table: str,
-                 transform: Callable[[DataFrame], DataFrame] | None = None):
-        self.rules, self.dataset, self.table = rules, dataset, table
-        self.metrics_table, self.transform = metrics_table, transform
+                 transform: Callable[[DataFrame], DataFrame] = lambda df: df):
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            kept, _ = quality.split_kept(quality.expect(batch, rules))
+            transform(kept).write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            QualityCounter(self.rules, self.dataset, self.metrics_table)(batch, batch_id)
-            kept, _ = quality.split_kept(quality.expect(batch, self.rules))
-            if self.transform:
-                kept = self.transform(kept)
-            kept.write.mode("overwrite").parquet(batch_folder(self.table, batch_id))
-        finally:
-            batch.unpersist()
+        super().__init__(rules, dataset, metrics_table, keep)
