@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorlake.llm.tokens import encoder, read_tokenizer
@@ -25,12 +25,16 @@ def attribute(tokens: np.ndarray, ends: np.ndarray, rule: str = "first") -> np.n
     one, or the most of it (of equals the earlier one).
     """
     last = len(ends) - 1
-    low = np.minimum(np.searchsorted(ends, tokens[:, 0], "right"), last)
-    high = np.minimum(np.searchsorted(ends, np.maximum(tokens[:, 1] - 1, tokens[:, 0]), "right"), last)
-    own = {"first": low, "last": high, "most": low.copy()}[rule]
+
+    def holding(at: np.ndarray) -> np.ndarray:
+        return np.minimum(np.searchsorted(ends, at, "right"), last)
+
+    final = np.maximum(tokens[:, 1] - 1, tokens[:, 0])
+    own = holding(final if rule == "last" else tokens[:, 0])
     if rule == "most":
-        for i in np.flatnonzero(low != high):
-            inside = np.clip(ends[low[i]:high[i] + 1], *tokens[i])
+        high = holding(final)
+        for i in np.flatnonzero(own != high):
+            inside = np.clip(ends[own[i]:high[i] + 1], *tokens[i])
             own[i] += int(np.argmax(np.diff(inside, prepend=tokens[i, 0])))
     return np.bincount(own, minlength=len(ends))
 
@@ -50,20 +54,20 @@ def section_tokens(docs: DataFrame, tokenizer_file: str, rule: str = "first", en
         raise ValueError(f"rule must be one of {RULES}")
     tokenizer_json = read_tokenizer(tokenizer_file)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = encoder(tokenizer_json).spans
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                own = [(end := ends(t or ""), attribute(spans(t or ""), end, rule)) for t in part["text"]]
+                part = batch.slice(at, 500)
+                own = [(end := ends(t or ""), attribute(spans(t or ""), end, rule)) for t in part["text"].to_pylist()]
                 sizes = [len(end) for end, _ in own]
-                yield pd.DataFrame({
-                    "doc_id": np.repeat(part["doc_id"].array, sizes),
-                    "section": np.concatenate([np.arange(n) for n in sizes]),
-                    "start": np.concatenate([np.concatenate([[0], end[:-1]]) for end, _ in own]),
-                    "end": np.concatenate([end for end, _ in own]),
-                    "n_tokens": np.concatenate([n for _, n in own])})
+                columns = [np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+                           np.concatenate([np.concatenate([[0], end[:-1]]) for end, _ in own]),
+                           np.concatenate([end for end, _ in own]), np.concatenate([n for _, n in own])]
+                # Ids stay as Arrow holds them: large ones next to a null would lose digits in a data frame.
+                ids = part["doc_id"].take(pa.array(np.repeat(np.arange(len(own)), sizes)))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "section", "start", "end", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         count, f"doc_id {id_type}, section int, start long, end long, n_tokens long")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,24 +36,33 @@ def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end
     counts as empty and gives one piece that holds the end id alone.  Repeated rows and null ids
     pass through as rows of their own; other columns of ``docs`` are ignored.
     """
-    columns = ["doc_id", "piece", "start", "length", "ids"]
     tokenizer_json, end = read_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, out = encoder(tokenizer_json).ids, []
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer_json).ids
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            out = []
+
+            def rows() -> pa.RecordBatch:
+                row, *columns = zip(*out)
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                # Ids stay as Arrow holds them: large ones next to a null would lose digits in a data frame.
+                return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, columns, types)],
+                                                  ["doc_id", "piece", "start", "length", "ids"])
+
+            for row, text in enumerate(batch["text"].to_pylist()):
                 ids = encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    out.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    out.append((row, piece, at // 4, len(part) // 4, part))
                     if len(out) == BATCH_PIECES:
-                        yield pd.DataFrame(out, columns=columns)
-                        out = []
-        yield pd.DataFrame(out, columns=columns)
+                        yield rows()
+                        out.clear()
+            if out:
+                yield rows()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(F.col("doc_id"), F.col("text")).mapInPandas(
+    return docs.select(F.col("doc_id"), F.col("text")).mapInArrow(
         cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 
 

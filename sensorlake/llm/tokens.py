@@ -7,8 +7,9 @@ each is encoded once per worker.
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from array import array
+from itertools import chain
 
 import numpy as np
 import regex
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 
 #: How the tokenizer splits a chunk: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Whether the character with this number is white space; all after the last one are not.
+WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 #: Characters that Python and the tokenizer see differently (separators U+001C to
 #: U+001F, capital I with dot) and the start of special tokens: such texts take the plain way.
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "İ", "<|")
@@ -49,18 +52,25 @@ class ChunkEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            return self.pieces[chunk.lower()]
         found = PIECES.findall(unicodedata.normalize("NFC", chunk))
         return b"".join([self.pieces[p.lower() if p.isascii() else p] for p in found])
 
-    def _spans(self, chunk: str) -> np.ndarray:
-        offsets = self.tokenizer.encode(chunk, add_special_tokens=False).offsets
-        return np.array(offsets, np.int64).reshape(-1, 2)
+    def _spans(self, text: str) -> bytes:
+        return array("i", chain.from_iterable(self.tokenizer.encode(text, add_special_tokens=False).offsets)).tobytes()
 
-    def _chunk_spans(self, chunk: str) -> np.ndarray:
+    def _chunk_spans(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            return self.piece_spans[chunk.lower()]
         if not unicodedata.is_normalized("NFC", chunk):
             return self._spans(chunk)
-        found = [(m.start(), m.group()) for m in PIECES.finditer(chunk)]
-        return np.concatenate([self.piece_spans[p.lower() if p.isascii() else p] + at for at, p in found])
+        out, at = [], 0
+        for piece in PIECES.findall(chunk):
+            spans = self.piece_spans[piece.lower() if piece.isascii() else piece]
+            out.append(array("i", [x + at for x in array("i", spans)]).tobytes() if at else spans)
+            at += len(piece)
+        return b"".join(out)
 
     def ids(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit numbers."""
@@ -71,12 +81,12 @@ class ChunkEncoder:
     def spans(self, text: str) -> np.ndarray:
         """Start and end character of every token, one row each."""
         if any(c in text for c in UNUSUAL):
-            return self._spans(text)
-        found = [(m.start(), self.chunk_spans[m.group()]) for m in re.finditer(r"\S+", text)]
-        if not found:
-            return np.zeros((0, 2), np.int64)
-        starts = np.repeat([s for s, _ in found], [len(x) for _, x in found])
-        return np.concatenate([x for _, x in found]) + starts[:, None]
+            return np.frombuffer(self._spans(text), np.intc).reshape(-1, 2).astype(np.int64)
+        spans = [self.chunk_spans[c] for c in text.split()]
+        sizes = np.fromiter(map(len, spans), np.int64, len(spans)) // np.intc().itemsize
+        white = WHITE[np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), len(WHITE) - 1)]
+        starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1]])) if spans else sizes
+        return (np.frombuffer(b"".join(spans), np.intc) + np.repeat(starts, sizes)).reshape(-1, 2)
 
 
 def read_tokenizer(path: str) -> str:

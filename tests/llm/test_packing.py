@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sensorlake.llm.attribution import section_tokens
 from sensorlake.llm.packing import pack, plan_sequences
 from sensorlake.llm.tokens import ChunkEncoder, read_tokenizer
 
@@ -63,3 +64,9 @@ def test_pieces_join_up_to_the_documents(spark, rows):
     for r in out:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     assert all(o == sum(n for _, n in sorted(s)[:i]) for s in sequences.values() for i, (o, _) in enumerate(sorted(s)))
+
+
+def test_large_ids_beside_missing_ones_stay_exact(spark):
+    docs = spark.createDataFrame([(None, "a"), (2 ** 53 + 1, "b c")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in pack(docs, TOKENIZER).collect()} == {None, 2 ** 53 + 1}
+    assert {r["doc_id"] for r in section_tokens(docs, TOKENIZER).collect()} == {None, 2 ** 53 + 1}
