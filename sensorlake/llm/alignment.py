@@ -11,21 +11,21 @@ frequent pairs are asked for once for each block of texts, not for each text.
 
 from __future__ import annotations
 
+import functools
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
 
 from sensorlake.llm.staging import stage
 
@@ -35,12 +35,10 @@ CHUNK = 1 << 16
 FAN_IN = 16
 #: Links of a block of texts, counted once for each text and pair.
 BLOCK_LINKS = 1 << 20
-#: Words whose tokens a worker remembers, and the length of the longest.
-CACHED, LONGEST = 400_000, 64
 #: Ids of the second tokenizer in a pair's code.
 PAIR = 1 << 32
-#: White space and the word behind it.  No token reaches over a space or line break from the word before.
-WORDS = re.compile(r"\s*(?:\S+(?:[^\S \n]\s*)?)+|\s+")
+#: How the byte-level tokenizer splits a text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CUT = re.compile(r"\S(?=[ \n])")
 
 
@@ -69,90 +67,82 @@ def _side_by_side(x: str, y: str) -> str:
     return "|".join(",".join(filter(None, ids)) for ids in zip(x.split("|"), y.split("|")))
 
 
-def fragment(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[Fragment, list[tuple[int, int]]]:
+def fragment(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray) -> tuple[Fragment, np.ndarray]:
     """The fragment of two runs of tokens, given as ids and the bytes at which they end, and the linked pairs of ids."""
-    groups, links, i, j, low_a, low_b = [], [], 0, 0, 0, 0
-
-    def text(high_a: int, high_b: int) -> str:
-        return ",".join(str(x) for x, _ in a[low_a:high_a]) + "|" + ",".join(str(x) for x, _ in b[low_b:high_b])
-
-    while i < len(a) and j < len(b):
-        end_a, end_b = a[i][1], b[j][1]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(text(i, j))
-            links.append((a[i - 1][0], b[j - 1][0]))
-            low_a, low_b = i, j
-    rest = text(len(a), len(b))
-    return (Fragment(groups[0], ";".join(groups[1:]), rest) if groups else Fragment(rest)), links
-
-
-class _Aligned(NamedTuple):
-    groups: bytes
-    links: bytes
+    _, cut_a, cut_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    links = a[cut_a].astype(np.int64) * PAIR + b[cut_b]
+    rest = "|".join(",".join(map(str, ids[(cut[-1] + 1 if len(cut) else 0):].tolist())) for ids, cut in ((a, cut_a), (b, cut_b)))
+    if not len(links):
+        return Fragment(rest), links
+    # Each token's place among all written tokens: behind both sides of earlier groups, and the second side behind the first.
+    n_a, n_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
+    at_a = np.arange(cut_a[-1] + 1) + np.repeat(np.cumsum(n_b) - n_b, n_a)
+    at_b = np.arange(cut_b[-1] + 1) + np.repeat(np.cumsum(n_a), n_b)
+    size = 1 << int(max(a.max(), b.max())).bit_length()
+    written = np.empty(len(at_a) + len(at_b), np.int64)
+    written[at_a], written[at_b] = a[:len(at_a)], b[:len(at_b)]
+    written[at_a[cut_a]] += size
+    written[at_b[cut_b]] += 2 * size
+    first, _, closed = "".join(_written_ids(size)[written].tolist())[:-1].partition(";")
+    return Fragment(first, closed, rest), links
+
+
+@functools.cache
+def _written_ids(size: int) -> np.ndarray:
+    """All ids with the sign behind them: a comma, the end of a group's first side, or its end."""
+    return np.array([f"{i}{sign}" for sign in ",|;" for i in range(size)], object)
+
+
+class Aligned(NamedTuple):
+    fragment: Fragment
+    links: np.ndarray
     n_a: int
     n_b: int
 
 
 class Aligner:
-    """Encodes words with both tokenizers and remembers the outcome."""
+    """Encodes texts with both tokenizers."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a, self.b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.a.encode_special_tokens = True
-        letters = _byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
-                        for t, i in self.a.get_vocab(with_added_tokens=True).items()}
+        with open(byte_file, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        letters, vocabulary = _byte_letters(), model["vocab"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids of the byte-level tokenizer don't follow its merges")
+        # Entries with other signs, and those that no merge makes, are special tokens; in a text they are plain text.
+        made = {*merged, *(i for t, i in vocabulary.items() if len(t) == 1)}
+        ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if i in made}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        #: Whether the pieces let a text be encoded word by word.
-        self.by_word = not any(re.search("[^▁]▁|\n", p) for p in pieces)
-        self.known: dict[str, _Aligned | None] = {}
-
-    def _align(self, word: str) -> _Aligned | None:
-        a = self.a.encode(word, add_special_tokens=False).ids
-        # The second tokenizer puts a space before what it encodes, but not before nothing.
-        b = [self.b.piece_to_id("▁")] if word == " " else self.b.encode(word[1:] if word[0] == " " else word)[word[0] != " ":]
-        if not (b"".join(map(self.a_bytes.__getitem__, a)) == word.encode() == b"".join(map(self.b_bytes.__getitem__, b))):
-            return None
-        ends_a = np.cumsum([len(self.a_bytes[i]) for i in a]).tolist()
-        ends_b = np.cumsum([len(self.b_bytes[i]) for i in b]).tolist()
-        whole, links = fragment(list(zip(a, ends_a)), list(zip(b, ends_b)))
-        return _Aligned(whole.groups().encode(), np.array([x * PAIR + y for x, y in links], "<i8").tobytes(), len(a), len(b))
-
-    def word(self, word: str) -> _Aligned | None:
-        if word in self.known:
-            return self.known[word]
-        found = self._align(word)
-        if len(word) <= LONGEST:
-            if len(self.known) >= CACHED:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        self.a_sizes = np.zeros(max(made) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        #: Whether no piece reaches over a space or line break from the word before, so that texts can be cut there.
+        self.can_cut = not any(re.search("[^▁]▁|\n", p) for p in pieces)
 
     def comparable(self, text: str) -> bool:
         """Whether the second tokenizer keeps the text as it is."""
         return "▁" not in text and self.b.normalize(text) == "▁" + text.replace(" ", "▁")
 
-    def __call__(self, text: str) -> _Aligned | None:
-        """Groups, linked pairs and numbers of tokens of a text that begins with white space; None if one of the tokenizers changes it."""
-        if "▁" in text:
-            return None
-        words = [self.word(w) for w in (WORDS.findall(text) if self.by_word else [text])]
-        if None in words:
+    def __call__(self, text: str) -> Aligned | None:
+        """Tokens of a text or chunk that begins with white space; None if the second tokenizer changes it."""
+        a = np.array(self.a.encode_ordinary(text))
+        # The second tokenizer puts a space before what it encodes, but not before nothing.
+        b = [self.b.piece_to_id("▁")] if text == " " else self.b.encode(text[1:] if text[0] == " " else text)[text[0] != " ":]
+        if "▁" in text or b"".join([self.b_bytes[i] for i in b]) != text.encode():
             return None
-        return _Aligned(b";".join(map(itemgetter(0), words)), b"".join(map(itemgetter(1), words)),
-                        sum(map(itemgetter(2), words)), sum(map(itemgetter(3), words)))
+        b = np.array(b)
+        return Aligned(*fragment(a, np.cumsum(self.a_sizes[a]), b, np.cumsum(self.b_sizes[b])), len(a), len(b))
 
 
 def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in a byte-level vocabulary: printable Latin-1 signs for themselves, others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
-    letters = {chr(b): b for b in plain} | {chr(0x100 + n): b for n, b in enumerate(others)}
-    if set(letters) != set(pre_tokenizers.ByteLevel.alphabet()):
-        raise ValueError("unknown byte alphabet")
-    return letters
+    return {chr(b): b for b in plain} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -161,7 +151,6 @@ _aligners: dict[tuple[str, str], Aligner] = {}
 def aligner(*files: str) -> Aligner:
     """This worker's aligner for two tokenizer files, which every machine has under the same path."""
     if files not in _aligners:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _aligners.clear()
         _aligners[files] = Aligner(*files)
     return _aligners[files]
@@ -182,7 +171,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch], files: tuple[str, str], size:
     for batch in batches:
         for at in range(len(batch)):
             row, text = batch.slice(at, 1), " " + batch["text"][at].as_py()
-            parts = chunks(text, size) if known.by_word and known.comparable(text[1:]) else [text]
+            parts = chunks(text, size) if known.can_cut and known.comparable(text[1:]) else [text]
             same = row.take(pa.array([0] * len(parts)))
             yield pa.RecordBatch.from_arrays(
                 [same["row"], same["doc_id"], pa.array(range(len(parts)), pa.int32()), pa.array([len(parts)] * len(parts), pa.int32()), pa.array(parts)],
@@ -199,10 +188,9 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> I
             if found is None:
                 out.append((0, 0, 0, "", "", None, "", b"", b"", block))
                 continue
-            pairs, counts = np.unique(np.frombuffer(found.links, "<i8"), return_counts=True)
-            first, _, closed = found.groups.decode().partition(";") if parts > 1 else ("", "", "")
-            out.append((found.n_a, found.n_b, len(found.links) // 8, hashlib.sha256(found.groups).hexdigest() if parts == 1 else "",
-                        first, closed, "|", pairs.tobytes(), counts.astype("<i4").tobytes(), block))
+            pairs, counts = np.unique(found.links, return_counts=True)
+            whole = (hashlib.sha256(found.fragment.groups().encode()).hexdigest(), "", "", "")
+            out.append((found.n_a, found.n_b, len(found.links), *(whole if parts == 1 else ("", *found.fragment)), pairs.tobytes(), counts.astype("<i4").tobytes(), block))
             links += len(pairs)
             if links >= BLOCK_LINKS:
                 block, links = block + 1, 0

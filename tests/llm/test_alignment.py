@@ -7,6 +7,7 @@ from functools import reduce
 from hashlib import sha256
 from operator import add
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -83,8 +84,11 @@ def test_long_texts_are_put_together_again(spark, monkeypatch, chunk):
 def test_fragments_join_in_any_order(sizes_a, sizes_b, cuts, middle):
     a, b = ([(i, sum(sizes[:i + 1])) for i in range(len(sizes))] for sizes in (sizes_a, sizes_b))
     bounds = [0, *sorted(cuts), 100]
-    parts = [alignment.fragment(*[[x for x in side if low < x[1] <= high] for side in (a, b)])[0] for low, high in zip(bounds, bounds[1:])]
-    whole = alignment.fragment(a, b)[0]
+
+    def fragment(low, high):
+        return alignment.fragment(*[np.array([x[i] for x in side if low < x[1] <= high], int) for side in (a, b) for i in (0, 1)])[0]
+
+    parts, whole = [fragment(low, high) for low, high in zip(bounds, bounds[1:])], fragment(0, 100)
     assert reduce(add, parts) == whole
     middle = min(middle, len(parts))
     assert reduce(add, parts[:middle], alignment.Fragment()) + reduce(add, parts[middle:], alignment.Fragment()) == whole
