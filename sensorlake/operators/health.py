@@ -36,6 +36,27 @@ def drift_report(forecasts: DataFrame, status_by_id: DataFrame) -> DataFrame:
         .select("model_version", "ID", "day", "status", "forecasts", "damaged_share", wrong.alias("wrong_share"))
 
 
+def promotion_check(forecasts: DataFrame, status_by_id: DataFrame) -> DataFrame:
+    """Each model version against the one before, on the labelled readings that both have scored.
+
+    A reading's forecasts meet in one window, so the log is shuffled once; versions are few.
+    """
+    right = (F.col("damaged") == (F.col("status") == "damaged")).cast("int")
+    scored = with_label(valid_forecasts(forecasts), status_by_id).where(F.col("status").isNotNull()) \
+        .select("reading_id", "ID", "model_version", right.alias("right"))
+    versions = scored.select("model_version").distinct() \
+        .withColumn("previous_version", F.lag("model_version").over(Window.orderBy("model_version"))).dropna()
+    same = Window.partitionBy("reading_id", "ID").orderBy("model_version")
+    both = scored.select("*", F.lag("model_version").over(same).alias("previous_version"), F.lag("right").over(same).alias("was")).dropna()
+    counts = both.groupBy("model_version", "previous_version").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("ID").alias("turbines"), F.sum("right").alias("correct"),
+        F.sum("was").alias("previous_correct"), F.count_if(F.col("right") > F.col("was")).alias("fixed"),
+        F.count_if(F.col("right") < F.col("was")).alias("broken"))
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[2:]]
+    return versions.join(counts, ["model_version", "previous_version"], "left").select("model_version", "previous_version", *numbers) \
+        .withColumn("promote", F.col("fixed") > F.col("broken"))
+
+
 def lost_energy():
     return F.greatest(F.col("expected_energy") - F.col("produced_energy"), F.lit(0.0))
 

@@ -400,7 +400,29 @@ UNION ALL
 SELECT c.reading_id, c.ID, c."TIMESTAMP", {", ".join("c." + a for a in _AN)}, c.SPEED, NULL, l.status
 FROM latest c LEFT JOIN labels l ON c.ID = l.id WHERE lower(trim(c.op)) <> 'delete' AND c.ID IS NOT NULL"""
 
+MODEL_PROMOTION_CHECK = f"""
+WITH labelled AS ({STATUS_NORMALIZE}),
+scored AS (
+  SELECT DISTINCT f.reading_id, f.ID, model_version, lower(trim(status_forecast)) = l.status AS ok
+  FROM status_forecasts f JOIN labelled l ON f.ID = l.id AND l.status IS NOT NULL
+  WHERE "TIMESTAMP" IS NOT NULL AND lower(trim(status_forecast)) IN ('damaged', 'healthy')),
+versions AS (
+  SELECT model_version, lag(model_version) OVER (ORDER BY model_version) AS previous_version
+  FROM (SELECT DISTINCT model_version FROM scored))
+SELECT v.model_version, v.previous_version, CAST(count(b.ok) AS BIGINT) AS readings,
+       CAST(count(DISTINCT CASE WHEN b.ok IS NOT NULL THEN a.ID END) AS BIGINT) AS turbines,
+       CAST(count(*) FILTER (WHERE a.ok AND b.ok IS NOT NULL) AS BIGINT) AS correct,
+       CAST(count(*) FILTER (WHERE b.ok) AS BIGINT) AS previous_correct,
+       CAST(count(*) FILTER (WHERE a.ok AND NOT b.ok) AS BIGINT) AS fixed,
+       CAST(count(*) FILTER (WHERE NOT a.ok AND b.ok) AS BIGINT) AS broken,
+       count(*) FILTER (WHERE a.ok AND NOT b.ok) > count(*) FILTER (WHERE NOT a.ok AND b.ok) AS promote
+FROM versions v LEFT JOIN scored a ON a.model_version = v.model_version
+LEFT JOIN scored b ON b.model_version = v.previous_version AND b.reading_id = a.reading_id AND b.ID = a.ID
+WHERE v.previous_version IS NOT NULL GROUP BY v.model_version, v.previous_version"""
+
+
 EXPECTED_SQL: dict[str, str] = {
+    "model_promotion_check": MODEL_PROMOTION_CHECK,
     "model_drift_report": MODEL_DRIFT_REPORT,
     "maintenance_worklist": MAINTENANCE_WORKLIST,
     "power_loss_by_vibration_band": POWER_LOSS_BY_VIBRATION_BAND,

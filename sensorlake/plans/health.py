@@ -33,3 +33,8 @@ def power_loss_by_vibration_band(spark: SparkSession, tables_dir: str) -> DataFr
 def turbine_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When a turbine sent nothing for over a day, and whether it still produced energy."""
     return health.silences(readings.readings(spark, tables_dir), readings.power_clean_hourly(spark, tables_dir))
+
+
+def model_promotion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each model version puts more forecasts right than it breaks, against the version before."""
+    return health.promotion_check(read_table(spark, tables_dir, "status_forecasts"), _labels(spark, tables_dir))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import config
-from sensorlake.operators import quality
-from sensorlake.plans.readings import readings, write_table
+from sensorlake.functions.columns import SILVER_COLS
+from sensorlake.operators import quality, repair
+from sensorlake.plans.readings import readings, unique_readings, write_table
 
 DATASET = "sensor_readings"
 
@@ -25,6 +26,15 @@ def expectations_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("reading_id", "failed_rules", "kept")
 
 
+def rescued_readings_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair rescued readings; usable ones go on to silver, the others to quarantine with their defects."""
+    root = config.job_dir(spark, "repair")
+    stored = write_table(repair.repair(unique_readings(spark, tables_dir)), os.path.join(root, "repaired"))
+    stored.where(repair.ready_for_silver()).select(*SILVER_COLS).write.parquet(os.path.join(root, "silver"))
+    stored.where(~repair.ready_for_silver()).write.parquet(os.path.join(root, "quarantine"))
+    return stored
+
+
 def metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_metrics(readings(spark, tables_dir), quality.reading_rules(), DATASET,
                                    period=F.to_date("TIMESTAMP"))

@@ -10,6 +10,7 @@ from tests.compare import same_rows
 
 JOBS = {
     "model_drift_report": health.model_drift_report,
+    "model_promotion_check": health.model_promotion_check,
     "maintenance_worklist": health.maintenance_worklist,
     "power_loss_by_vibration_band": health.power_loss_by_vibration_band,
     "turbine_silences": health.turbine_silences,
