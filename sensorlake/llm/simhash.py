@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import components
+from sensorlake.llm.decontamination import free_name
 from sensorlake.llm.shingles import SEED, shingle_hashes, words_of
 from sensorlake.llm.staging import stage
 
@@ -39,14 +40,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every row."""
+def hashed(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """Fingerprints of a text column, the 64 bits as a signed long."""
 
     @F.pandas_udf("long")
-    def hashed(text: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle_words) for t in text], np.uint64).view(np.int64))
+    def each(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    return each(text)
 
-    return docs.select("doc_id", hashed("text").alias("fingerprint"))
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id and fingerprint of every row."""
+    return docs.select("doc_id", hashed("text", shingle_words).alias("fingerprint"))
 
 
 def _third(values: np.ndarray, third: int) -> np.ndarray:
@@ -146,13 +152,8 @@ def links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .groupBy("third", "shard").applyInPandas(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint and component_id, the smallest doc_id that near-duplicate links reach.
-
-    One row for each row of ``docs``, repeated ones too; other columns are ignored.  Null and empty
-    texts have fingerprint zero and are linked like others.  Rows without a doc_id take part in links;
-    where no row of a component has an id, its component_id is null.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint, ``root`` (a number of the component) and component_id of every row."""
     marked = stage(fingerprints(docs, shingle_words), "fingerprints")
     # Copies meet as one fingerprint before any comparison.
     distinct = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
@@ -160,17 +161,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     reached = distinct.join(root.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = reached.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_fingerprint = reached.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    by_fingerprint = reached.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """doc_id, fingerprint and component_id, the smallest doc_id that near-duplicate links reach.
+
+    One row for each row of ``docs``, repeated ones too; other columns are ignored.  Null and empty
+    texts have fingerprint zero and are linked like others.  Rows without a doc_id take part in links;
+    where no row of a component has an id, its component_id is null.
+    """
+    return _grouped(docs, shingle_words, max_bits).drop("root")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without near-duplicates: of each component the document with the smallest id stays.
 
-    Rows that repeat an id are one document and give one row.  A row without an id can't be told
-    from others and stays.
+    Rows that repeat an id with like texts are one document and give one row.  Where an id stands on different texts,
+    each is judged by its own component.  A row without an id can't be told from others and stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    gone = found.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    found = _grouped(docs, shingle_words, max_bits).where(F.col("doc_id").isNotNull())
+    first = F.col("doc_id") == F.col("component_id")
+    ids = stage(found.groupBy("doc_id").agg(F.max(first).alias("stays"), (F.min("fingerprint") != F.max("fingerprint")).alias("several"))
+                .where("several or not stays"), "judged")
+    kept = docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"]) \
+        .unionByName(docs.where(F.col("doc_id").isNull()))
+    shared = ids.where("several and stays").select("doc_id")
+    if shared.isEmpty():
+        return kept
+    own = free_name(docs, "fingerprint")
+    chosen = found.where(first).join(shared, "doc_id").groupBy("doc_id", "root").agg(F.min("fingerprint").alias(own))
+    texts = docs.join(shared, "doc_id", "left_semi").withColumn(own, hashed("text", shingle_words)) \
+        .dropDuplicates(["doc_id", own])
+    return kept.unionByName(texts.join(chosen, ["doc_id", own], "left_semi").select(*docs.columns))

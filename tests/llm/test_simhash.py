@@ -64,6 +64,14 @@ def test_every_row_gets_its_group(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_on_different_texts_loses_none_of_them(spark):
+    # Made-up texts: id 5 stands on a copy of document 3 and on two texts of its own, one of them twice.
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("a", "b", "c")]
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (6, texts[2])]
+    kept = simhash.one_of_each(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, fingerprint int")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(3, texts[0]), (5, texts[1]), (5, texts[2])]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (5, 4), (5, 4)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
