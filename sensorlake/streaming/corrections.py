@@ -4,7 +4,7 @@ The table is a *base*, written once, and a *log* of changes.  Each micro-batch a
 change of every id it touches, so its cost follows the batch and not the table.  Readers merge both:
 per id the change with the highest number wins, whichever batch brought it.  A replayed batch appends
 changes that are there already, and a batch that failed midway is replayed, so neither alters the
-result; nothing is ever overwritten that a crash could lose.  :func:`compact` folds the log into a new base.
+result; nothing is ever overwritten that a crash could lose.  ``compact`` drops what newer changes have replaced.
 """
 
 from __future__ import annotations
@@ -46,12 +46,15 @@ class UpsertTable:
         return changes.merge_upsert(self.spark.read.parquet(self.base), self.spark.read.parquet(self.log), self.key, self.values)
 
     def compact(self, path: str) -> UpsertTable:
-        """The same table at a new location, its log folded into the base.
+        """The same table at a new location, with one change per key in its log and no row in its base that the log replaces.
 
-        Only for a log that is complete up to its newest change: older changes that arrive later would win.
+        Changes keep their numbers, those of deleted keys too, so that an older change that arrives later doesn't win.
         """
         table = UpsertTable(self.spark, path, self.key, self.values)
-        table.create(self.rows())
+        newest = changes.latest_changes(self.spark.read.parquet(self.log), self.key, "change_id", "op", self.values) \
+            .withColumnsRenamed({"__order": "change_id", "__op": "op"})
+        table.create(self.spark.read.parquet(self.base).join(newest, self.key, "left_anti"))
+        table._append(newest)
         return table
 
 

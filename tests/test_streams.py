@@ -38,7 +38,11 @@ def test_upserts_are_idempotent_and_ordered(spark, table, tmp_path):
     assert live(table) == after
     table.upsert(late, 2)
     assert live(table) == [(1, 11.0), (2, 20.0), (4, 4.0)]
-    assert live(table.compact(str(tmp_path / "compacted"))) == live(table)
+    compacted = table.compact(str(tmp_path / "compacted"))
+    assert live(compacted) == live(table)
+    # Older than what was folded in: an update of key 1 and of the deleted key 3.
+    compacted.upsert(spark.createDataFrame([(7, 1, "update", AT, 99.0), (6, 3, "update", AT, 99.0)], C), 3)
+    assert live(compacted) == live(table)
 
 
 def test_stream_that_fails_after_a_write_is_replayed_without_harm(spark, table, tmp_path):
