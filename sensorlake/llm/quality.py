@@ -1,8 +1,8 @@
 """Quality scores for texts, learnt from trusted good examples and unlabelled web text.
 
-Positive-unlabelled learning: no text need be marked bad.  With the share of good texts
-(the class prior), the risk on bad texts follows from the unlabelled text minus the good
-examples.  That difference can't be negative for a sound model, so learning stops where
+Positive-unlabelled learning: no text need be marked bad.  The share of good texts (the class
+prior) is estimated from where good examples and all texts score high.  With it, the risk on
+bad texts follows from the unlabelled text minus the good examples.  That difference can't be negative for a sound model, so learning stops where
 it would become so.  The model is a logistic one over surface features of the whole text.
 """
 
@@ -22,6 +22,10 @@ FEATURES = len(SIGNS) + 9
 #: Weight of the squared coefficients; keeps the solution finite when classes separate.
 RIDGE = 1e-4
 MAX_STEPS = 25
+#: Class prior of the first model, which only ranks texts.  It must be no higher than the true one.
+LOW_PRIOR = 0.05
+#: Margins are counted in bins of this many to one, from -RANGE to RANGE.
+BINS, RANGE = 100, 20
 
 
 def features(text: str) -> np.ndarray:
@@ -134,18 +138,41 @@ def fit(rows: DataFrame, prior: float) -> Model:
     return Model(weights, mean, scale, prior)
 
 
+def class_prior(rows: DataFrame) -> float:
+    """Estimated share of good texts in ``rows`` (as for ``fit``), of which none need be known as bad.
+
+    A model of one half of the rows ranks the other half.  The higher a text ranks, the less likely it is bad,
+    so above the best threshold the share of all texts over that of the good examples is the prior.  The threshold
+    weighs purity against the chance error of few rows.  One half without good examples.
+    """
+    half = F.pmod(F.xxhash64("x"), F.lit(2))
+    model, size = fit(rows.where(half == 0), LOW_PRIOR), 2 * RANGE * BINS + 1
+
+    def ranks(x, trusted):
+        margin = np.clip((x - model.mean) / model.scale @ model.weights, -RANGE, RANGE)
+        at = np.round((margin + RANGE) * BINS).astype(int)
+        return np.concatenate([np.bincount(at, minlength=size), np.bincount(at[trusted], minlength=size)])
+
+    every, good = np.reshape(_totals(rows.where(half == 1), ranks, 2 * size), (2, -1))[:, ::-1].cumsum(1)
+    if not good[-1]:
+        return 0.5
+    chance = np.sqrt(np.log(40) / 2 / every[-1]) + np.sqrt(np.log(40) / 2 / good[-1])
+    every, good = every / every[-1], good / good[-1]
+    every, good = every[good > 0], good[good > 0]
+    best = np.argmin((every + chance) / good)
+    return float(np.clip(every[best] / good[best], 0.01, 0.99))
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good).
 
-    Labelled rows give the good examples and the class prior, their share of good ones; labels that are
-    null, or of unknown documents, don't count.  Without labels the prior is one half.
+    Documents labelled good are the trusted examples; all others, those labelled bad too, are unlabelled text.
+    Labels of unknown documents don't count.  Without good examples every text gets a score of one half.
     """
     measured = stage(with_features(docs.select("doc_id", "text"), "x").select("doc_id", "x"), "features")
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = stage(measured.join(known, "doc_id", "left").select("x", "quality"), "labelled")
-    share = rows.agg(F.avg("quality")).first()[0]
-    prior = float(np.clip(0.5 if share is None else share, 0.01, 0.99))
-    return fit(rows.select("x", F.coalesce(F.col("quality") == 1, F.lit(False)).alias("trusted")), prior)
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    rows = stage(measured.join(good, "doc_id", "left").select("x", F.coalesce("good", F.lit(False)).alias("trusted")), "labelled")
+    return fit(rows, class_prior(rows))
 
 
 def with_score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:

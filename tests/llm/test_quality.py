@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from sensorlake.llm import quality
 
 
@@ -9,11 +11,12 @@ def text(rng, good):
     return " ".join(words) + "." if good else " ".join(w + rng.choice(["###", "$$$"]) for w in words)
 
 
-def test_learns_from_good_examples_and_unlabelled_text(spark):
+@pytest.mark.parametrize("bad_labels", [True, False])
+def test_learns_from_good_examples_and_unlabelled_text(spark, bad_labels):
     rng = random.Random(5)
     kinds = [rng.random() < 0.7 for _ in range(1500)]
     docs = spark.createDataFrame([(i, text(rng, k), i) for i, k in enumerate(kinds)], "doc_id long, text string, score long")
-    labels = spark.createDataFrame([(i, int(k)) for i, k in enumerate(kinds) if i < 300] + [(None, 1), (5, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(k)) for i, k in enumerate(kinds) if i < 300 and (k or bad_labels)] + [(None, 1), (5, None)], "doc_id long, quality int")
     model = quality.learn(docs, labels)
     assert abs(model.prior - 0.7) < 0.1
     scored = quality.with_score(docs, model).where("doc_id >= 300").select("doc_id", "score").collect()
