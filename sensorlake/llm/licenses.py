@@ -47,8 +47,6 @@ COPYRIGHT = (r"(?m)^[^\p{L}\n]*(?:(?i:copyright|©|\(c\))[^\n]*\d{4}|(?i:copyrig
 #: Where terms name the holder, any name will do.
 HOLDER = (r"\b(neither the names? of|software is provided by|in no event shall|as is and) (?:\S+ ){1,30}?"
           r"(may be used to endorse|as is|be liable|disclaims?)\b")
-#: Characters that title and holders may take before the terms begin.
-TITLE_CHARS = 300
 
 #: What other editions of a text say instead.
 EDITIONS = [(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
@@ -84,8 +82,9 @@ NAMES = {
 #: What comes before the name; the name may also be the second of two to choose from.
 NOTICE = (r"\b(?:licens\w*|released|distributed|available|published|provided|shared|covered|modify it|identifier)(?: under| by)?"
           r"(?: either)?(?: of)?(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?(?:(?: \S+){1,6} or(?: the)?)? ")
-#: Texts without any of these hold no notice.
-HINT = r"(?i)licen[cs]|creative commons|\bcc[ -]?(?:by|0|zero)|gpl"
+#: A notice needs a word of each kind; texts without them are not normalised to look for one.
+HINTS = [r"(?i)licen[cs]|released|distributed|available|published|provided|shared|covered|modify|identifier",
+         r"(?i)(?<![\p{L}\p{N}])(?:mit|isc|cc|cc0)(?![\p{L}\p{N}])|expat|zlib|unlicen[cs]e|boost|bsl|creative|apache|mozilla|mpl|general|free doc|bsd|gpl|fdl"]
 
 
 def worded(text: Column) -> Column:
@@ -115,7 +114,7 @@ def editions(text: str) -> set[str]:
 
 def terms_digest(wording: Column, openings: list[str]) -> Column:
     """Digest of normalised wording without what stands before the terms, whoever the holder is."""
-    title = rf"\A.{{0,{TITLE_CHARS}}}?\b(?={'|'.join(openings)})"
+    title = rf"\A.*?\b(?={'|'.join(openings)})"
     return F.sha2(F.regexp_replace(F.regexp_replace(wording, title, ""), HOLDER, "$1 $2"), 256)
 
 
@@ -123,7 +122,7 @@ def scan(docs: DataFrame, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """doc_id, digest of the whole normalised text, license (the known text it equals, else null), and
     notices: the licences that the text says it is under, sorted.
 
-    A known text is found under any title and holder.  One row for each row of ``docs``.  Null and empty texts
+    A known text is found under any title, holder and list of contributors, however long.  One row for each row of ``docs``.  Null and empty texts
     have the digest of no words and no licence.
     """
     spark = docs.sparkSession
@@ -136,5 +135,5 @@ def scan(docs: DataFrame, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
         *[F.when(words.rlike(NOTICE + name + r"\b"), F.lit(license)) for license, name in NAMES.items()])))[0]
     return docs.select("doc_id", "text", normalised(F.col("text")).alias("wording")) \
         .select("doc_id", F.sha2("wording", 256).alias("digest"), terms_digest(F.col("wording"), openings).alias("terms"),
-                F.when(F.col("text").rlike(HINT), F.array_sort(named)).otherwise(F.array().cast("array<string>")).alias("notices")) \
+                F.when(F.col("text").rlike(HINTS[0]) & F.col("text").rlike(HINTS[1]), F.array_sort(named)).otherwise(F.array().cast("array<string>")).alias("notices")) \
         .join(F.broadcast(known), "terms", "left").select("doc_id", "digest", "license", "notices")
