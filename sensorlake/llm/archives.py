@@ -85,7 +85,7 @@ def parse_warc(data: bytes, source: str) -> Iterator[tuple]:
         digest = values["warc-payload-digest"].removeprefix("sha256:")
         if kind != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
             raise ValueError(f"damaged payload at byte {begin} of {source}")
-        yield (values["warc-record-id"].strip("<>"), values["warc-target-uri"], values["warc-date"], kind,
+        yield (values["warc-record-id"].strip("<>"), values.get("warc-target-uri"), values.get("warc-date"), kind,
                values.get("warc-refers-to", "").strip("<>") or None, headers, payload,
                int(values["warc-payload-length"]), digest)
 
@@ -122,7 +122,9 @@ def write_warc(records: DataFrame, path: str, order: Column) -> None:
     """Write records (ARC_COLUMNS) as compressed WARC files to a new folder.
 
     Of equal payloads, from LEAST_SHARED_BYTES on, the record that comes first by ``order`` (then by id)
-    is stored whole; the others become revisit records that name it.
+    is stored whole; the others become revisit records that name it.  Records need an id of their own, headers,
+    payload and digest; other null fields are left out of the record and read back as null.  Line breaks in an
+    address, which would end its header line, are written as %0D and %0A.  No records give an empty folder.
     """
     records = records.withColumn("_order", order)
     key = F.struct(F.col("_order").isNull().alias("last"), "_order", "record_id")
@@ -140,7 +142,7 @@ def write_warc(records: DataFrame, path: str, order: Column) -> None:
         "\r\n", F.lit("WARC/1.0"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise(F.col("type"))),
         F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
-        F.concat(F.lit("WARC-Target-URI: "), "uri"),
+        F.concat(F.lit("WARC-Target-URI: "), F.replace(F.replace("uri", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         F.concat(F.lit("WARC-Date: "), "date"),
         F.concat(F.lit("WARC-IP-Address: "), "ip"),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),

@@ -66,7 +66,8 @@ def test_every_known_licence_is_found_under_its_usual_heading(spark):
     texts = dict(rows)
     rows += [("BSD-3-Clause", texts["BSD-3-Clause"].replace("copyright holder nor", "Nobody Ltd nor").replace("COPYRIGHT HOLDERS AND", "NOBODY LTD AND")),
              ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "Jane Nobody")),
-             ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), (None, texts["MIT"].replace("free of charge", "for a fee"))]
+             ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]),
+             ("MIT", "Contributors, all made up:\n" + "Jane Nobody of Nowhere <jane@nowhere.invalid>\n" * 40 + texts["MIT"]), (None, texts["MIT"].replace("free of charge", "for a fee"))]
     found = licenses.scan(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
     assert [r["license"] for r in found.orderBy("doc_id").collect()] == [name for name, _ in rows] and len(texts) > 18
 
@@ -77,6 +78,7 @@ def test_notices_are_found_inside_lines(spark):
                "under the terms of the GNU Lesser General Public License": [],
                "modify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2 of": ["GPL-2.0"],
                "This is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+               "Released under MIT.": ["MIT"], "Distributed under BSD-3-Clause.": ["BSD-3-Clause"],
                "A license to print money, says MIT.": []}
     found = licenses.scan(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string"))
     assert [r["notices"] for r in found.orderBy("doc_id").collect()] == list(notices.values())
@@ -150,3 +152,19 @@ def test_archives_survive_conversion(spark, tmp_path):
     assert bytes(got["http://a/x y"]["payload"]) == same and bytes(got["dns:a"]["payload"]) == b"1.2.3.4"
     assert got["http://d/"]["refers_to"] == got["http://a/x y"]["record_id"] and got["http://d/"]["payload_bytes"] == len(same)
     assert got["http://e/"]["date"] == "2001-02-03T04:05:06Z"
+
+
+def test_archives_keep_odd_records(spark, tmp_path):
+    page = "made-up page " * 20
+    rows = [("urn:a", "http://a.invalid/x\r\n\r\ny", page), ("urn:b", None, page), ("urn:c", "http://a.invalid", ""), ("urn:d", "http://a.invalid", "WARC/1.0\r\n")]
+    records = spark.createDataFrame(rows, "record_id string, uri string, html string").select(
+        "record_id", "uri", F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("ip"), F.lit("text/html").alias("mime"),
+        F.lit("response").alias("type"), F.lit("HTTP/1.1 200 OK\r\n\r\n").cast("binary").alias("headers"), F.col("html").cast("binary").alias("payload"),
+        F.octet_length("html").cast("long").alias("payload_bytes"), F.sha2("html", 256).alias("digest"))
+    archives.write_warc(records, str(tmp_path / "warc"), F.lit(None).cast("long"))
+    got = archives.read_warc(spark, str(tmp_path / "warc")).orderBy("record_id").collect()
+    assert [(r["record_id"], r["uri"], r["type"], r["refers_to"], bytes(r["payload"]).decode()) for r in got] == [
+        ("urn:a", "http://a.invalid/x%0D%0A%0D%0Ay", "response", None, page), ("urn:b", None, "revisit", "urn:a", ""),
+        ("urn:c", "http://a.invalid", "response", None, ""), ("urn:d", "http://a.invalid", "response", None, "WARC/1.0\r\n")]
+    archives.write_warc(records.limit(0), str(tmp_path / "none"), F.col("payload_bytes"))
+    assert archives.read_warc(spark, str(tmp_path / "none")).count() == 0
