@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions.columns import AN_COLS, LABELS, rule_forecast, vibration_score
-from sensorlake.ml import features, metrics, rules, runs, score, train
+from sensorlake.ml import features, metrics, rules, runs, score, screening, train
 from sensorlake.operators import refine
-from sensorlake.plans.readings import gold_for_ml, unique_readings
+from sensorlake.plans.readings import gold_for_ml, unique_readings, write_table
 from sensorlake.sources import fs
 from sensorlake.sources.tables import read_table, stream_table
 
@@ -198,6 +198,15 @@ def stream_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       os.path.join(root, "_checkpoint"))
 
 
+def turbine_fault_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each turbine's label beside the forecast of a model fitted on other turbines."""
+    root = config.job_dir(spark, "turbine_screening")
+    silver = refine.silver_clean(unique_readings(spark, tables_dir, ["ID", "_rescued_data", *AN_COLS]))
+    turbines = write_table(screening.turbine_vibration(silver), os.path.join(root, "turbines"))
+    labels = refine.status_report(read_table(spark, tables_dir, "turbine_status"))
+    return screening.screen(turbines, labels, os.path.join(root, "models"))
+
+
 def ml_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = train.prepare(gold_for_ml(spark, tables_dir))
     model = train.train_random_forest(prep)
