@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions.columns import AN_COLS, LABELS, rule_forecast, vibration_score
-from sensorlake.ml import features, metrics, rules, runs, score, screening, train
-from sensorlake.operators import refine
+from sensorlake.ml import energy, features, metrics, rules, runs, score, screening, train
+from sensorlake.operators import kpis, refine
 from sensorlake.plans.readings import gold_for_ml, unique_readings, write_table
 from sensorlake.sources import fs
 from sensorlake.sources.tables import read_table, stream_table
@@ -207,6 +207,16 @@ def turbine_fault_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.screen(turbines, labels, os.path.join(root, "models"))
 
 
+def power_prediction_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn daily energy from each turbine's past, and write the predictions for the latest quarter of days."""
+    root = config.job_dir(spark, "power_prediction")
+    days = energy.turbine_days(kpis.clean_hourly_power(read_table(spark, tables_dir, "power_output")))
+    silver = refine.silver_clean(unique_readings(spark, tables_dir, ["ID", "TIMESTAMP", "_rescued_data", *AN_COLS]))
+    labels = refine.status_report(read_table(spark, tables_dir, "turbine_status"))
+    known = write_table(energy.known_before(days, silver, labels), os.path.join(root, "turbine_days"))
+    return write_table(energy.predict_latest(known, os.path.join(root, "model")), os.path.join(root, "turbine_power_prediction"))
+
+
 def ml_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = train.prepare(gold_for_ml(spark, tables_dir))
     model = train.train_random_forest(prep)
@@ -234,8 +244,6 @@ def ml_sampled_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_forecast_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet figures per predicted label of the chosen model over the training table."""
-    from sensorlake.operators import kpis
-
     model = score.load(chosen_model_path(spark, tables_dir))
     scored = score.score(model, gold_for_ml(spark, tables_dir)).select(
         "reading_id", "ID", "SPEED", *AN_COLS, "status_forecast")
