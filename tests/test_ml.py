@@ -67,6 +67,7 @@ def test_model_column_and_sql_function_match_pipeline(spark, sf0001, depth):
     score.register_sql_function(spark, "forecast_test_fn", ens)
     called = gold.selectExpr("reading_id", f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f")
     assert {r[0]: r[1] for r in called.collect()} == want
+    assert all("Python" not in df._jdf.queryExecution().executedPlan().toString() for df in (column, called))
     nulls = spark.createDataFrame([(None,) + (1.0,) * 7], ", ".join(f"{c} double" for c in AN_COLS))
     got = nulls.selectExpr(f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f").first()["f"]
     assert got is None
