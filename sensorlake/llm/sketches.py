@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,8 @@ SHINGLE_WORDS = 5
 FRACTION_BITS = 2
 #: Marks the sketch of a text without any hash that low: it holds the lowest one.
 LOWEST = "~"
+#: Bytes of text in a run of documents that one task compares, about.
+RUN_BYTES = 256_000_000
 #: Stands for a missing doc_id, so that missing ones come first.
 NO_ID = -(1 << 63)
 
@@ -60,33 +64,41 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
+def _cuts(ids: DataFrame, runs: int) -> list[tuple[int, int]]:
+    """Places (doc_id, spread) that cut the rows into about equal runs.  An id that fills several runs is cut by ``spread``."""
+    wanted = Counter(map(int, ids.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) or []))
+    return sorted((doc_id, round((i / n - 0.5) * 2**64)) for doc_id, n in wanted.items() for i in range(n))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """doc_id and text, dealt into runs of consecutive ids (column run) and sorted; every run ends with
     a copy (column copy is true) of the document after it.  After the last run comes the first document.
 
-    Rows without an id come first; rows with the same id are ordered by text.
+    Rows without an id come first.  Rows with the same id follow each other in an order set by where they were read, so
+    that any number of them can be dealt over many runs; ``docs`` must therefore be a stored table, which reads alike each time.
     """
-    spark = docs.sparkSession
-    runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = np.unique(np.array(ids.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) or [0.0]))
+    ids = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                      F.xxhash64(F.monotonically_increasing_id()).alias("spread"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    runs = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RUN_BYTES)
+    cuts = _cuts(ids, runs)
 
     @F.pandas_udf("long")
-    def run_of(order: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, order.to_numpy().astype(float), "right"))
+    def run_of(doc_id: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(cuts, place) for place in zip(doc_id.tolist(), spread.tolist())], dtype="int64")
 
-    dealt = ids.withColumn("run", run_of("doc_id"))
-    # One row for each run, so their number is set by the cluster and not by the corpus.
-    first = sorted((r["run"], r["first"]) for r in dealt.groupBy("run").agg(F.min("doc_id").alias("first")).collect())
-    before = {order: first[i - 1][0] for i, (_, order) in enumerate(first)}
+    # One row for each run.
+    first = sorted((r["run"], tuple(r["first"])) for r in ids.withColumn("run", run_of("doc_id", "spread"))
+                   .groupBy("run").agg(F.min(F.struct("doc_id", "spread")).alias("first")).collect())
+    before = {place: first[i - 1][0] for i, (_, place) in enumerate(first)}
 
     @F.pandas_udf("array<long>")
-    def runs_of(order: pd.Series) -> pd.Series:
-        own = np.searchsorted(cuts, order.to_numpy().astype(float), "right")
-        return pd.Series([[run, before[o]] if o in before else [run] for run, o in zip(own.tolist(), order.tolist())])
+    def runs_of(doc_id: pd.Series, spread: pd.Series) -> pd.Series:
+        places = zip(doc_id.tolist(), spread.tolist())
+        return pd.Series([[bisect_right(cuts, place), *([before[place]] if place in before else [])] for place in places])
 
-    return ids.select("*", F.posexplode(runs_of("doc_id")).alias("copy", "run")) \
-        .repartition(runs, "run").sortWithinPartitions("run", "copy", "doc_id", "text") \
+    return ids.select("*", F.posexplode(runs_of("doc_id", "spread")).alias("copy", "run")) \
+        .repartition(runs, "run").sortWithinPartitions("run", "copy", "doc_id", "spread") \
         .select("run", (F.col("copy") == 1).alias("copy"), "doc_id", "text")
 
 

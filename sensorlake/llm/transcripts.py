@@ -20,21 +20,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.staging import stage
+from sensorlake.llm.staging import scratch_path, stage
 
 ROLES = ["system", "user", "assistant"]
 BLOCK_MESSAGES = 1000
-#: Most frequent speaker markers that the model tells apart.
-MARKERS = 200
-MARKER = r"^\s*[\[(<*]*(\p{L}{1,15})[\])>*]*:"
+#: A word before a colon, perhaps in brackets or stars; "http://" is none.
+MARKER = r"^\s*[\[(<*]*(\p{L}[\p{L}\p{N}_-]*)[\])>*]*:(?!//)"
 #: The same for Python's regular expressions.
-MARKER_SIGNS = r"^\s*[\[(<*]*[^\W\d_]{1,15}[\])>*]*:"
-FEATURES = ("marker", "length", "lines", "question")
+MARKER_SIGNS = r"^\s*[\[(<*]*[^\W\d_][\w-]*[\])>*]*:(?!//)"
+#: A marker names a speaker if one role has this share of its messages, with one more of another role added.
+SPEAKER_SHARE = 0.75
+#: Features with few values.  Markers, of which there may be any number, have a table of their own.
+FEATURES = ("length", "lines", "question")
 NO_ID = -(1 << 63)
 
 
 def observed(text: Column) -> dict[str, Column]:
-    """Features of a message, each with few values; a null text counts as empty."""
+    """Marker and features of a message; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     return {
         "marker": F.lower(F.regexp_extract(text, MARKER, 1)),
@@ -50,9 +52,13 @@ def log_shares(counts: np.ndarray) -> np.ndarray:
 
 class Model:
     """Log probabilities of a conversation's first role, of the role after another, and of each value of
-    each feature by role.  Unseen values share one more occurrence."""
+    each feature by role.  Unseen values share one more occurrence.
 
-    def __init__(self, steps: dict[tuple, int], values: dict[str, dict[tuple, int]]):
+    ``markers`` is the folder of a table with all markers seen: ``told``, their log probabilities by role, and whether
+    they name a ``speaker``.  ``unseen`` has the log probabilities of any other marker."""
+
+    def __init__(self, steps: dict[tuple, int], values: dict[str, dict[tuple, int]], markers: str = "", unseen: list[float] = ()):
+        self.markers, self.unseen = markers, list(unseen)
         k = len(ROLES)
         moves = np.ones((k + 1, k))
         for (before, role), n in steps.items():
@@ -66,8 +72,8 @@ class Model:
                 counts[ROLES.index(role), known.index(value)] += n
             self.emits[feature] = dict(zip([*known, None], log_shares(counts).T))
 
-    def emit(self, features: tuple) -> np.ndarray:
-        return sum(table.get(value, table[None]) for value, table in zip(features, self.emits.values()))
+    def emit(self, features: tuple, told: np.ndarray) -> np.ndarray:
+        return told + sum(table.get(value, table[None]) for value, table in zip(features, self.emits.values()))
 
     def best(self, start: np.ndarray, emits: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
         """Best score of each last role, and for each later message the best role before each role."""
@@ -94,6 +100,17 @@ def _prepared(messages: DataFrame) -> DataFrame:
                            *[c.alias(name) for name, c in observed(F.col("text")).items()])
 
 
+def _learn_markers(rows: DataFrame) -> tuple[str, list[float]]:
+    """Write the table of markers that :class:`Model` describes; its folder, and what any other marker tells."""
+    counts = stage(rows.groupBy("marker").pivot("role", ROLES).count().fillna(0), "marker_counts")
+    totals = counts.agg(F.count(F.lit(1)).alias("markers"), *[F.coalesce(F.sum(role), F.lit(0)).alias(role) for role in ROLES]).first()
+    sizes = {role: totals[role] + totals["markers"] + 1 for role in ROLES}
+    path = scratch_path(rows.sparkSession, "markers")
+    counts.select("marker", F.array(*[F.log((F.col(role) + 1) / sizes[role]) for role in ROLES]).alias("told"),
+                  (F.greatest(*ROLES) / (sum(F.col(role) for role in ROLES) + 1) >= SPEAKER_SHARE).alias("speaker")).write.parquet(path)
+    return path, [-float(np.log(sizes[role])) for role in ROLES]
+
+
 def learn(messages: DataFrame) -> Model:
     """Learn from messages (conv_id, turn, text) whose ``role`` is known; others are left out."""
     rows = _prepared(messages).where(F.col("role").isin(ROLES))
@@ -106,10 +123,9 @@ def learn(messages: DataFrame) -> Model:
     steps = own.join(before, ["conv_id", "turn"], "left").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums.values())]).first()
     values = {}
     for feature in FEATURES:
-        counts = rows.groupBy(feature).pivot("role", ROLES).count().fillna(0)
-        top = counts.orderBy(F.desc(sum(F.col(r) for r in ROLES)), feature).limit(MARKERS).collect()
-        values[feature] = {(r[feature], role): r[role] for r in top for role in ROLES}
-    return Model({step: n or 0 for step, n in zip(sums, steps)}, values)
+        counts = rows.groupBy(feature).pivot("role", ROLES).count().fillna(0).collect()
+        values[feature] = {(r[feature], role): r[role] for r in counts for role in ROLES}
+    return Model({step: n or 0 for step, n in zip(sums, steps)}, values, *_learn_markers(rows))
 
 
 def in_blocks(messages: DataFrame) -> DataFrame:
@@ -153,13 +169,17 @@ def turns(messages: DataFrame, model: Model) -> DataFrame:
     """conv_id, turn, role and the rendered turn of every message.
 
     One row for each row of ``messages``, repeated ones too; other columns are ignored.  Null texts count as
-    empty.  Where two paths are equally likely, each message still gets a role of a likeliest path.
+    empty.  Where two paths are equally likely, each message still gets a role of a likeliest path.  The rendered turn
+    leaves out its marker if that names a speaker; other openings, such as "Note:", belong to the text.
     """
-    stored = in_blocks(messages)
+    markers = messages.sparkSession.read.parquet(model.markers)
+    stored = in_blocks(messages).join(markers, "marker", "left") \
+        .withColumn("told", F.coalesce("told", F.array(*map(F.lit, model.unseen)))) \
+        .withColumn("speaker", F.coalesce("speaker", F.lit(False))).drop("marker")
     ordered = stored.drop("turn", "text").repartition("conv_id", "block").sortWithinPartitions("conv_id", "position")
 
     def emits(rows: list) -> list[np.ndarray]:
-        return [model.emit(tuple(getattr(row, f) for f in FEATURES)) for row in rows]
+        return [model.emit(tuple(getattr(row, f) for f in FEATURES), row.told) for row in rows]
 
     def sum_up(batches):
         closed = np.where(np.eye(len(ROLES)) > 0, 0.0, -np.inf)
@@ -184,7 +204,7 @@ def turns(messages: DataFrame, model: Model) -> DataFrame:
         def rendered():
             for _, rows in _grouped(batches, ["conv_id", "block"]):
                 for row, role in zip(rows, model.roles(np.array(rows[0].before), np.array(rows[0].after), emits(rows))):
-                    text = row.text if row.marker not in model.emits["marker"] else re.sub(MARKER_SIGNS, "", row.text, count=1)
+                    text = re.sub(MARKER_SIGNS, "", row.text, count=1) if row.speaker else row.text
                     yield row.conv_id, row.turn, role, f"<|{role}|>\n{text.strip()}\n<|end|>"
         yield from _frames(rendered(), ["conv_id", "turn", "role", "rendered"])
 

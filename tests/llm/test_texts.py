@@ -37,6 +37,17 @@ def test_each_document_meets_the_next(spark):
     assert sketches.neighbour_fingerprints(odd).count() == 4 and sketches.neighbour_fingerprints(docs.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_are_dealt_over_many_runs(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 5).selectExpr("if(id % 3 = 0, null, if(id % 3 = 1, 7, id)) doc_id", "if(id < 900, 'same made-up text', 'text ' || id) text")
+    rows.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    dealt = sketches.with_next(docs)
+    sizes = [r["count"] for r in dealt.where("not copy").groupBy("run").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 800 and dealt.where("copy").count() == len(sizes)
+    found = sketches.neighbour_fingerprints(docs).groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in found} == {r["doc_id"]: r["count"] for r in docs.groupBy("doc_id").count().collect()}
+
+
 def test_boundary_tokens_follow_the_rule():
     tokens, ends = np.array([[0, 2], [2, 9], [9, 10]]), np.array([3, 7, 10])
     assert [attribution.attribute(tokens, ends, r).tolist() for r in attribution.RULES] == [[2, 0, 1], [1, 0, 2], [1, 1, 1]]
@@ -102,6 +113,19 @@ def test_roles_are_recovered_in_blocks_of_any_size(spark, monkeypatch, block):
     assert transcripts.turns(odd, model).count() == 3 and transcripts.turns(odd.limit(0), model).count() == 0
 
 
+def test_any_number_of_speakers_and_openings_that_are_text(spark):
+    """Made-up chats of 300 pairs of speakers, with names of any length; "Note:" opens messages of both roles."""
+    names = {c: [f"Visitor{'x' * (c % 30)}{c}", f"helper-{c}"] for c in range(300)}
+    rows = [(c, t, ["user", "assistant"][t % 2], f"{['Note', names[c][t % 2]][t < 6]}: water the plants") for c in names for t in range(8)]
+    rows += [(1000, 0, "user", "http://a.invalid is down"), (1000, 1, "assistant", "Todo: restart it")]
+    chats = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {(r["conv_id"], r["turn"]): r for r in transcripts.turns(chats, transcripts.learn(chats)).collect()}
+    assert len(got) == len(rows)
+    for conversation, turn, role, text in rows:
+        kept = text if turn > 5 or conversation == 1000 else "water the plants"
+        assert got[conversation, turn]["rendered"] == f"<|{role}|>\n{kept}\n<|end|>"
+
+
 def test_no_block_outgrows_its_limit(spark, monkeypatch):
     monkeypatch.setattr(transcripts, "BLOCK_MESSAGES", 50)
     rows = spark.range(1000).selectExpr("if(id < 600, null, 7L) conv_id", "if(id < 300, null, int(id % 3)) turn", "if(id < 200, null, 'made-up') text")
