@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import AN_COLS
 from sensorlake.ml import features, metrics, score, train
 from sensorlake.plans import readings
+from sensorlake.streaming import scoring
 
 
 def test_auroc_matches_pairwise_definition(spark):
@@ -68,6 +69,10 @@ def test_model_column_and_sql_function_match_pipeline(spark, sf0001, depth):
     called = gold.selectExpr("reading_id", f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f")
     assert {r[0]: r[1] for r in called.collect()} == want
     assert all("Python" not in df._jdf.queryExecution().executedPlan().toString() for df in (column, called))
+    gold.write.parquet(os.path.join(path, "..", "gold"))
+    arriving = spark.readStream.schema(gold.schema).parquet(os.path.join(path, "..", "gold"))
+    streamed = scoring.run_scoring_stream(spark, arriving, ens, os.path.join(path, "..", "forecasts"), os.path.join(path, "..", "checkpoint"))
+    assert sorted((r["reading_id"], r["status_forecast"]) for r in streamed.collect()) == sorted(want.items())
     nulls = spark.createDataFrame([(None,) + (1.0,) * 7], ", ".join(f"{c} double" for c in AN_COLS))
     got = nulls.selectExpr(f"forecast_test_fn(struct({', '.join(AN_COLS)})) AS f").first()["f"]
     assert got is None
