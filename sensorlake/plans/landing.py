@@ -48,10 +48,12 @@ def rescue_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each exactly-spelled top-level key first appeared, in how many files and lines."""
     kv = landing.key_values(lines(spark, tables_dir), keep=["file_name", "arrived_at"])
-    agg = kv.groupBy(F.col("key").alias("key_name")).agg(
+    # Counted per file first: the earliest file is then found among files, without sorting every key of every line.
+    per_file = kv.groupBy("key", "file_name", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_file.groupBy(F.col("key").alias("key_name")).agg(
         F.min(F.struct("arrived_at", "file_name")).alias("first"),
         F.count_distinct("file_name").cast("bigint").alias("files"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"))
+        F.sum("n").cast("bigint").alias("lines"))
     return agg.select("key_name", F.col("first.file_name").alias("first_file"),
                       F.col("first.arrived_at").alias("first_arrived_at"), "files", "lines")
 

@@ -71,3 +71,18 @@ def test_timestamp_text_must_end_where_the_pattern_does(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").orderBy("n")
     got = [r[0] is not None for r in df.select(landing.timestamp_text(df.t)).collect()]
     assert got == [True, True, False, False]
+
+
+def test_key_report_counts_lines_by_hashing_not_by_sorting(spark, tmp_path):
+    import re
+
+    from sensorlake.plans import landing as jobs
+
+    # Made-up lines: the later file by name is the earlier one by time.
+    spark.sql("""SELECT * FROM VALUES ('b', 1L, TIMESTAMP_NTZ'2020-01-01', '{"ID":1,"X":null}'), ('a', 1L, TIMESTAMP_NTZ'2020-01-02', '{"ID":2}'),
+                 ('a', 2L, TIMESTAMP_NTZ'2020-01-02', '{"ID":3}') AS t(file_name, line_no, arrived_at, line)""") \
+        .write.parquet(str(tmp_path / "sensor_landing.parquet"))
+    report = jobs.schema_drift_report(spark, str(tmp_path))
+    # Plans print from the result down to the scan.
+    assert re.findall(r"(\w+)Aggregate\(", report._jdf.queryExecution().executedPlan().toString())[-1] == "Hash"
+    assert {(r["key_name"], r["first_file"], r["files"], r["lines"]) for r in report.collect()} == {("ID", "b", 2, 3), ("X", "b", 1, 1)}
