@@ -66,16 +66,16 @@ def in_order(fields: list[tuple[str, str]], declared: list[tuple[str, str]]) ->
     return [f for f in declared if f[0] in names]
 
 
-def new_columns(lines: DataFrame, fields: list[tuple[str, str]], declared: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Declared fields that the schema lacks and at least one line holds, spelled exactly so."""
+def measure(lines: DataFrame, fields: list[tuple[str, str]],
+            declared: list[tuple[str, str]]) -> tuple[int, list[tuple[str, str]]]:
+    """Bytes of the lines, and the declared fields that the schema lacks and at least one line holds, spelled exactly so."""
     names = {n for n, _ in fields}
     missing = [f for f in declared if f[0] not in names]
-    if not missing:
-        return []
     keys = F.map_keys(landing.json_object(F.col("line")))
-    found = lines.select(keys.alias("keys")).agg(
+    size, *found = lines.select("line", *([keys.alias("keys")] if missing else [])).agg(
+        F.coalesce(F.sum(F.octet_length("line")), F.lit(0)),
         *[F.coalesce(F.max(F.array_contains("keys", n)), F.lit(False)).alias(f"c{i}") for i, (n, _) in enumerate(missing)]).first()
-    return [f for f, held in zip(missing, found) if held]
+    return size, [f for f, held in zip(missing, found) if held]
 
 
 def _ddl(columns: list[tuple[str, str]]) -> str:
@@ -100,37 +100,35 @@ class BronzeWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         fields = list(self.fields)
-        batch = batch.persist()
+        size, added = measure(batch, fields, self.declared)
+        if added:
+            if self.catalog_table:
+                have = set(spark.table(self.catalog_table).columns)
+                if missing := [f for f in added if f[0] not in have]:
+                    spark.sql(f"ALTER TABLE {self.catalog_table} ADD COLUMNS ({_ddl(missing)})")
+            schema_store.add_fields(spark, self.schema_location, added)
+            fields = fields + added
+            self.fields = fields
+        fields = in_order(fields, self.declared)
+        source = batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne"))
+        parsed = landing.parse_frame(source, fields, keep=["__path", "__mtime", "__ne"]).persist()
         try:
-            lines = batch.where(landing.non_empty())
-            added = new_columns(lines, fields, self.declared)
-            if added:
-                if self.catalog_table:
-                    have = set(spark.table(self.catalog_table).columns)
-                    if missing := [f for f in added if f[0] not in have]:
-                        spark.sql(f"ALTER TABLE {self.catalog_table} ADD COLUMNS ({_ddl(missing)})")
-                schema_store.add_fields(spark, self.schema_location, added)
-                fields = fields + added
-                self.fields = fields
-            fields = in_order(fields, self.declared)
-            source = batch.select("line", "__path", "__mtime", landing.non_empty().alias("__ne"), F.octet_length("line").alias("__size"))
-            parsed = landing.parse_frame(source, fields, keep=["__path", "__mtime", "__ne", "__size"]) \
-                .withColumn(SOURCE_FILE, files.relative_path(F.col("__path"), self.landing_dir)).persist()
-            # The sum fills the cache with all tasks; the write then needs no more of them than files.
-            size = parsed.agg(F.sum("__size")).first()[0] or 0
-            rows = parsed.where("__ne").select(*[n for n, _ in fields], landing.RESCUE_COL, SOURCE_FILE,
+            # The load records fill the cache with all tasks; the rows then need no more of them than files.
+            # A batch has few files, so counting takes as many tasks, not the many of a session's shuffles.
+            outputs = max(1, math.ceil(size / FILE_BYTES))
+            flags = parsed.select("__path", "__mtime", "__ne", F.col(landing.RESCUE_COL).isNotNull().alias("__rescued"))
+            loaded = flags.repartition(outputs, "__path").groupBy("__path", "__mtime").agg(
+                F.count_if("__ne").alias("rows"), F.count_if(F.col("__ne") & F.col("__rescued")).alias("rescued_rows")).coalesce(1)
+            name = files.relative_path(F.col("__path"), self.landing_dir)
+            (loaded.select(F.lit(batch_id).cast("bigint").alias("load_id"), name.alias("file_name"),
+                           files.precise_mtime(F.col("__path"), F.col("__mtime")).alias("arrived_at"), "rows", "rescued_rows")
+             .write.mode("overwrite").parquet(os.path.join(self.table + "_loads", f"_load={batch_id}")))
+            rows = parsed.where("__ne").select(*[n for n, _ in fields], landing.RESCUE_COL, name.alias(SOURCE_FILE),
                                                F.current_timestamp().alias(INGESTED_AT))
-            (rows.coalesce(max(1, math.ceil(size / FILE_BYTES))).write.mode("overwrite")
+            (rows.coalesce(outputs).write.mode("overwrite")
              .parquet(os.path.join(self.table, f"_load={batch_id}")))
-            loaded = parsed.groupBy(SOURCE_FILE, "__path", "__mtime").agg(
-                F.count_if(F.col("__ne")).alias("rows"),
-                F.count_if(F.col("__ne") & F.col(landing.RESCUE_COL).isNotNull()).alias("rescued_rows"))
-            (loaded.select(F.lit(batch_id).cast("bigint").alias("load_id"), F.col(SOURCE_FILE).alias("file_name"),
-                           files.precise_mtime(F.col("__path"), F.col("__mtime")).alias("arrived_at"), "rows", "rescued_rows")
-             .coalesce(1).write.mode("overwrite").parquet(os.path.join(self.table + "_loads", f"_load={batch_id}")))
-            parsed.unpersist()
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
 
 def _limits(max_files: int, max_bytes: int | None) -> dict[str, str]:

@@ -112,3 +112,22 @@ def test_layered_refresh_counts_and_rerun(spark):
     assert again == first
     gold = {r["reading_id"]: r["status"] for r in layered.srefine.read_batches(spark, os.path.join(root, "gold")).collect()}
     assert gold == {1: "damaged", 4: "healthy"}
+
+
+def test_a_refresh_takes_small_files_together(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from sensorlake.streaming import layered
+
+    base = tempfile.mkdtemp(prefix="layers-grouped-")
+    landing, status_dir, root = (os.path.join(base, n) for n in ("landing", "status", "root"))
+    # Made-up readings, one a file.
+    for i in range(4):
+        write(os.path.join(landing, f"{i}.json"), [f'{{"reading_id":{i},"ID":7,"AN3":0.5}}'], 1_590_000_000_000_000 + i)
+    os.makedirs(status_dir)
+    pq.write_table(pa.table({"id": pa.array([7], pa.int64()), "status": ["healthy"]}), os.path.join(status_dir, "part-0.parquet"))
+    layered.refresh(spark, landing, status_dir, root)
+    loads = ingest.read_loads(spark, layered.paths(root)["bronze"]).collect()
+    assert sorted(r["file_name"] for r in loads) == [f"{i}.json" for i in range(4)]
+    assert len({r["load_id"] for r in loads}) == 1
