@@ -85,3 +85,15 @@ def test_global_row_number_is_consecutive_in_order(spark):
     rows = global_row_number(df, ["k", "id"], "n", partitions=4).collect()
     ordered = sorted(rows, key=lambda r: (r["k"], r["id"]))
     assert [r["n"] for r in ordered] == list(range(1, 1001))
+
+
+def test_fits_read_as_few_tasks_as_there_are_cores(spark):
+    columns = [F.rand(i).alias(c) for i, c in enumerate(AN_COLS)]
+    rows = spark.range(400).select(F.col("id").alias("reading_id"), F.col("id").alias("ID"),
+                                   F.when(F.col("id") % 3 == 0, "damaged").otherwise("healthy").alias("status"), *columns)
+    cores = spark.sparkContext.defaultParallelism
+    prep = train.prepare(rows.repartition(8 * cores))
+    assert prep.train.rdd.getNumPartitions() <= cores and prep.test.rdd.getNumPartitions() <= cores
+    assert prep.train.count() + prep.test.count() == 400
+    prep.release()
+    assert not any(frame.is_cached for frame in prep.cached)
