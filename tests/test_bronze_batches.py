@@ -47,6 +47,20 @@ def test_batches_by_bytes_hold_whole_files_and_the_same_rows(spark, folders):
     assert len(parts) == 1
 
 
+def test_lines_of_a_large_file_are_parsed_by_many_tasks(spark, folders, monkeypatch):
+    landing_dir, work = folders
+    # Made-up readings: one file much larger than the others, one of its keys spelled with an escape.
+    write(os.path.join(landing_dir, "large.json"), [f'{{"reading_id":{i},"ID":8,"\\u0054EMP":1}}' for i in range(1000, 3000)], T0)
+    monkeypatch.setattr(ingest, "TASK_BYTES", 10_000)
+    tasks, parse = [], landing.parse_frame
+    monkeypatch.setattr(landing, "parse_frame", lambda df, *a, **k: tasks.append(
+        [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]) or parse(df, *a, **k))
+    start(spark, landing_dir, work, trigger={"availableNow": True}, max_bytes_per_trigger=10 ** 9).awaitTermination()
+    assert len(tasks) == 1 and sum(tasks[0]) == 2060 and max(tasks[0]) < 1000
+    rows = ingest.read_bronze(spark, os.path.join(work, "bronze"), DECLARED)
+    assert rows.count() == 2060 and rows.where("TEMP = 1").count() == 2000
+
+
 def test_a_running_ingest_is_stopped_midway_and_resumed(spark, folders):
     landing_dir, work = folders
     query = start(spark, landing_dir, work, trigger={"processingTime": "100 milliseconds"})
