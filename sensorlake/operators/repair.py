@@ -18,7 +18,7 @@ NUMBER, WHOLE = r"^ *([+-]?[0-9]+)([.,][0-9]+)? *\z", r"^ *([+-]?[0-9]+)([.,]0+)
 def repaired_value(value: Column, dtype: str) -> Column:
     """A rescued JSON value as the type of its column; null if it doesn't convert."""
     kind, text = landing.variant_type(value), F.try_variant_get(value, "$", "string")
-    fitting = landing.convert(value, kind, dtype)[1]
+    fitting = landing.convert(value, kind, dtype)
     if dtype == "timestamp_ntz":
         return fitting
     pattern = WHOLE if dtype == "bigint" else NUMBER

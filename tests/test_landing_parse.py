@@ -1,6 +1,7 @@
 """Parsing raw JSON lines with rescue: the dirty cases of the landing feed."""
 
 import json
+import re
 
 from sensorlake.sources import landing
 
@@ -86,3 +87,11 @@ def test_key_report_counts_lines_by_hashing_not_by_sorting(spark, tmp_path):
     # Plans print from the result down to the scan.
     assert re.findall(r"(\w+)Aggregate\(", report._jdf.queryExecution().executedPlan().toString())[-1] == "Hash"
     assert {(r["key_name"], r["first_file"], r["files"], r["lines"]) for r in report.collect()} == {("ID", "b", 2, 3), ("X", "b", 1, 1)}
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
+    # The JVM compiles no method of more than 8,000 bytes; it would interpret it for every line.
+    lines = spark.range(10).selectExpr("concat('{\"reading_id\":', id, ',\"AN3\":0.5}') AS line")
+    landing.parse_lines(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
