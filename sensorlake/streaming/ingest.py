@@ -20,8 +20,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,25 @@ SOURCE_FILE, INGESTED_AT = "_source_file", "_ingested_at"
 BATCH_BYTES = FILE_BYTES = 128 * 1024 * 1024
 #: Bytes of lines that one task parses.
 TASK_BYTES = 4 * 1024 * 1024
+#: Setting for the most tasks in which Spark looks up files.
+LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextlib.contextmanager
+def few_lookup_tasks(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Spark looks up the files of a micro-batch in a few tasks per core, not in one task per file.
+
+    A stream reads this setting with every micro-batch, so it must hold until the stream has ended.
+    """
+    before = spark.conf.get(LOOKUP_TASKS, None)
+    spark.conf.set(LOOKUP_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LOOKUP_TASKS)
+        else:
+            spark.conf.set(LOOKUP_TASKS, before)
 
 
 def list_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
@@ -177,6 +198,16 @@ def start_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     return w.start()
 
 
+def load_waiting(spark: SparkSession, *folders: str, **options) -> None:
+    """Run the ingest, with the arguments of :func:`start_ingest`, until every waiting file is loaded."""
+    with few_lookup_tasks(spark):
+        query = start_ingest(spark, *folders, trigger={"availableNow": True}, **options)
+        try:
+            query.awaitTermination()
+        finally:
+            stop_started([query])
+
+
 def read_bronze(spark: SparkSession, table: str, declared: list[tuple[str, str]] = landing.READING_FIELDS,
                 load_time: bool = False) -> DataFrame:
     """The bronze table with all load folders; a column that a load, or every load, lacks is null.

@@ -44,8 +44,8 @@ def refresh(spark: SparkSession, landing_dir: str, status_dir: str, root: str,
     """Ingest all pending input through every layer, then report (layer, rows, dropped)."""
     p = paths(root)
     ck = p["_checkpoints"]
-    _run(ingest.start_ingest(spark, landing_dir, p["bronze"], os.path.join(ck, "bronze"), p["_schema"],
-                             trigger={"availableNow": True}, max_bytes_per_trigger=ingest.BATCH_BYTES))
+    ingest.load_waiting(spark, landing_dir, p["bronze"], os.path.join(ck, "bronze"), p["_schema"],
+                        max_bytes_per_trigger=ingest.BATCH_BYTES)
     bronze_schema = ingest.read_bronze(spark, p["bronze"]).schema
     bronze_stream = (spark.readStream.schema(bronze_schema).option("maxFileAge", files.ANY_AGE).option("recursiveFileLookup", "true")
                      .option("pathGlobFilter", "*.parquet").parquet(p["bronze"]))

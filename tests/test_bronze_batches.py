@@ -61,6 +61,20 @@ def test_lines_of_a_large_file_are_parsed_by_many_tasks(spark, folders, monkeypa
     assert rows.count() == 2060 and rows.where("TEMP = 1").count() == 2000
 
 
+def test_many_files_are_looked_up_by_few_tasks(spark, folders, monkeypatch):
+    landing_dir, work = folders
+    for i in range(12, 80):
+        write(os.path.join(landing_dir, f"{i}.json"), [f'{{"reading_id":{i * 10},"ID":7}}'], T0)
+    before, started, start_ingest = spark.conf.get(ingest.LOOKUP_TASKS, None), [], ingest.start_ingest
+    monkeypatch.setattr(ingest, "start_ingest", lambda *a, **k: started.append(start_ingest(*a, **k)) or started[-1])
+    ingest.load_waiting(spark, landing_dir, *(os.path.join(work, n) for n in ("bronze", "checkpoint", "schema")),
+                        declared=DECLARED, max_bytes_per_trigger=10 ** 9)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert len(bronze(spark, work)) == 128 and spark.conf.get(ingest.LOOKUP_TASKS, None) == before
+
+
 def test_a_running_ingest_is_stopped_midway_and_resumed(spark, folders):
     landing_dir, work = folders
     query = start(spark, landing_dir, work, trigger={"processingTime": "100 milliseconds"})
